@@ -26,10 +26,14 @@ RECOMMENDED_CONF = {
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "sanaflow", extra: dict | None = None) -> SparkSession:
+                  app_name: str = "sanaflow", extra: dict | None = None,
+                  driver_memory: str = "16g") -> SparkSession:
+    """A session with the recommended settings (local runs hold all work in the driver)."""
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(RECOMMENDED_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if master.startswith("local"):
+        conf["spark.driver.memory"] = driver_memory
     conf.update(extra or {})
     for k, v in conf.items():
         builder = builder.config(k, v)
