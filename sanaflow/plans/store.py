@@ -167,3 +167,31 @@ def feature_table_round_trip(spark: SparkSession, data_dir: str, out: str | None
     parquet_sink(dated.repartitionByRange(n, "event_date", ENTITY_KEY), out, ["event_date"])
     back = parquet_scan(spark, out, key=ENTITY_KEY)
     return back.select(*hist.columns)
+
+
+def one_hot_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Request channel as indicator columns, the first level (code-point order) dropped."""
+    from sanaflow.operators import features as feat
+
+    requests = read_table(spark, data_dir, "score_requests").select("request_id", "channel")
+    vocab = feat.fit_vocabulary(requests, "channel")
+    return feat.one_hot(requests, "channel", vocab)
+
+
+# Rows before this instant are the fitting period of the feature scaling.
+SCALING_FIT_END = dt.datetime(2026, 1, 1)
+
+
+def standardize_features(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Z-score the 21 features with training-period means and population deviations.
+
+    The fitted values are written beside the output so later data scales the same way.
+    """
+    from sanaflow.operators import features as feat
+
+    hist = history(spark, data_dir)
+    fit = feat.fit_scaling(hist.where(F.col(EVENT_TS) < F.lit(SCALING_FIT_END).cast("timestamp_ntz")), FEATURES)
+    out = out or work_dir(spark, "feature_scaling")
+    spark.createDataFrame(fit.rows(), "feature string, mean double, std double") \
+        .write.mode("overwrite").parquet(f"{out}/fitted")
+    return feat.standard_scale(hist, fit).select(ENTITY_KEY, EVENT_TS, WRITTEN, *FEATURES)

@@ -1,0 +1,63 @@
+"""A table updated once per micro-batch, idempotently.
+
+Each batch writes a complete new version under ``<root>/versions/b<id>`` and
+then appends its id to the mark log ``<root>/marks``. Readers use the version
+of the greatest mark; a batch whose id is not above the last mark has been
+applied already and is skipped.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
+
+_MARKS = "batch_id bigint, version string"
+
+
+class BatchTable:
+    def __init__(self, spark: SparkSession, root: str, schema: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+
+    def last_batch(self) -> dict | None:
+        try:
+            marks = self.spark.read.parquet(f"{self.root}/marks")
+        except AnalysisException:
+            return None
+        rows = marks.orderBy(F.col("batch_id").desc()).limit(1).collect()
+        return rows[0].asDict() if rows else None
+
+    def read(self) -> DataFrame:
+        mark = self.last_batch()
+        if mark is None:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.parquet(f"{self.root}/versions/{mark['version']}")
+
+    def apply(self, batch: DataFrame, batch_id: int, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+        """Fold ``batch`` into the table with ``merge(current, batch)``, once per batch id."""
+        mark = self.last_batch()
+        if mark is not None and batch_id <= mark["batch_id"]:
+            return
+        version = f"b{batch_id:012d}"
+        merge(self.read(), batch).write.mode("overwrite").parquet(f"{self.root}/versions/{version}")
+        self.spark.createDataFrame([(batch_id, version)], _MARKS).coalesce(1) \
+            .write.mode("append").parquet(f"{self.root}/marks")
+
+
+def upsert_by_key(keys: list[str]) -> Callable[[DataFrame, DataFrame], DataFrame]:
+    """Merge that replaces rows of ``current`` by the rows of ``updates`` with equal keys.
+
+    Keys compare null-safely, so a NULL key is a key like any other.
+    """
+    def merge(current: DataFrame, updates: DataFrame) -> DataFrame:
+        cond = None
+        for k in keys:
+            c = current[k].eqNullSafe(updates[k])
+            cond = c if cond is None else cond & c
+        kept = current.join(updates, cond, "left_anti")
+        return kept.unionByName(updates.select(*current.columns))
+    return merge
