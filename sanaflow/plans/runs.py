@@ -259,3 +259,84 @@ def publish_run_metrics(spark: SparkSession, data_dir: str, metric_table: str |
     path = metric_table or store_dir(spark, "run_metrics")
     stamped.write.mode("append").parquet(path)
     return out
+
+
+# ------------------------------------------------------ reference SQL (DuckDB)
+
+_SCORED_SQL = """
+s AS (SELECT m.*, v.threshold, v.model_name, v.family, CASE WHEN m.label >= 1 THEN 1 ELSE 0 END AS y,
+             CASE WHEN m.probability >= v.threshold THEN 1 ELSE 0 END AS p
+      FROM model_scores m JOIN model_versions v USING (run_id))
+"""
+
+_COUNTS_SQL = "WITH " + _SCORED_SQL + """,
+c AS (SELECT run_id, split, count(*) FILTER (WHERE y = 0 AND p = 0) AS tn, count(*) FILTER (WHERE y = 0 AND p = 1) AS fp,
+             count(*) FILTER (WHERE y = 1 AND p = 0) AS fn, count(*) FILTER (WHERE y = 1 AND p = 1) AS tp
+      FROM s GROUP BY run_id, split)
+"""
+
+CONFUSION_MATRIX_SQL = _COUNTS_SQL + """
+SELECT run_id, split, 0 AS actual, 0 AS predicted, tn::BIGINT AS count FROM c
+UNION ALL SELECT run_id, split, 0, 1, fp::BIGINT FROM c
+UNION ALL SELECT run_id, split, 1, 0, fn::BIGINT FROM c
+UNION ALL SELECT run_id, split, 1, 1, tp::BIGINT FROM c
+"""
+
+CLASS_REPORT_SQL = _COUNTS_SQL + """
+SELECT run_id, split, 0 AS class, CASE WHEN tn + fn > 0 THEN tn / (tn + fn) ELSE 0 END AS precision,
+       CASE WHEN tn + fp > 0 THEN tn / (tn + fp) ELSE 0 END AS recall,
+       CASE WHEN 2 * tn + fp + fn > 0 THEN 2 * tn / (2 * tn + fp + fn) ELSE 0 END AS f1, (tn + fp)::BIGINT AS support FROM c
+UNION ALL
+SELECT run_id, split, 1, CASE WHEN tp + fp > 0 THEN tp / (tp + fp) ELSE 0 END,
+       CASE WHEN tp + fn > 0 THEN tp / (tp + fn) ELSE 0 END,
+       CASE WHEN 2 * tp + fp + fn > 0 THEN 2 * tp / (2 * tp + fp + fn) ELSE 0 END, (tp + fn)::BIGINT FROM c
+"""
+
+ROC_AUC_SQL = """
+WITH s AS (SELECT run_id, split, CASE WHEN label >= 1 THEN 1 ELSE 0 END AS y, probability AS p FROM model_scores),
+g AS (SELECT run_id, split, count(*) FILTER (WHERE y = 1) AS np, count(*) FILTER (WHERE y = 0) AS nn FROM s GROUP BY 1, 2),
+pairs AS (SELECT a.run_id, a.split,
+                 sum(CASE WHEN a.p > b.p THEN 1.0 WHEN a.p = b.p THEN 0.5 ELSE 0.0 END) AS wins
+          FROM s a JOIN s b ON a.run_id = b.run_id AND a.split = b.split AND a.y = 1 AND b.y = 0
+          GROUP BY 1, 2)
+SELECT g.run_id, g.split, CASE WHEN np > 0 AND nn > 0 THEN wins / (np * nn) END AS auc
+FROM g LEFT JOIN pairs USING (run_id, split)
+"""
+
+TUNE_BINARY_THRESHOLD_SQL = """
+WITH s AS (SELECT run_id, CASE WHEN label >= 1 THEN 1 ELSE 0 END AS y, probability AS p
+           FROM model_scores WHERE split = 'test'),
+t AS (SELECT i::DOUBLE / 100 AS t FROM range(10, 90) r(i)),
+c AS (SELECT run_id, t, count(*) FILTER (WHERE y = 1 AND p >= t) AS tp, count(*) FILTER (WHERE y = 0 AND p >= t) AS fp,
+             count(*) FILTER (WHERE y = 1 AND p < t) AS fn FROM s, t GROUP BY run_id, t),
+f AS (SELECT run_id, t, CASE WHEN 2 * tp + fp + fn > 0 THEN 2.0 * tp / (2 * tp + fp + fn) ELSE 0 END AS f1 FROM c),
+b AS (SELECT run_id, t, f1, max(f1) OVER (PARTITION BY run_id) AS mx FROM f)
+SELECT run_id, CASE WHEN mx > 0 THEN min(t) ELSE 0.5 END AS threshold, CASE WHEN mx > 0 THEN mx ELSE 0 END AS f1
+FROM b WHERE f1 = mx GROUP BY run_id, mx
+"""
+
+APPLY_THRESHOLD_SQL = """
+SELECT score_id, run_id, CASE WHEN probability >= threshold THEN 1 ELSE 0 END AS prediction,
+       CASE WHEN probability >= threshold THEN 'Diabetes/At risk' ELSE 'No diabetes' END AS label_text,
+       round(probability, 4) AS display_probability, threshold
+FROM model_scores JOIN model_versions USING (run_id)
+"""
+
+RUN_PROFILE_SQL = "WITH " + _SCORED_SQL + """
+SELECT run_id, split, model_name, count(*)::BIGINT AS rows, avg(y) AS observed_positive_rate,
+       avg(p) AS predicted_positive_rate, avg(probability) AS mean_probability
+FROM s GROUP BY run_id, split, model_name
+"""
+
+SELECT_CHAMPION_SQL = "WITH " + _SCORED_SQL + """,
+r AS (SELECT run_id, model_name, family,
+             CASE WHEN count(*) FILTER (WHERE y = 1) > 0
+                  THEN count(*) FILTER (WHERE y = 1 AND p = 1) / count(*) FILTER (WHERE y = 1) ELSE 0 END
+             AS test_recall_class_1
+      FROM s WHERE split = 'test' GROUP BY run_id, model_name, family)
+SELECT run_id, model_name, family, test_recall_class_1 FROM r
+ORDER BY test_recall_class_1 DESC,
+         CASE family WHEN 'logistic_regression' THEN 1 WHEN 'random_forest' THEN 2 WHEN 'decision_tree' THEN 3
+                     WHEN 'boosted_trees' THEN 4 ELSE 5 END, run_id
+LIMIT 1
+"""

@@ -195,3 +195,70 @@ def standardize_features(spark: SparkSession, data_dir: str, out: str | None = N
     spark.createDataFrame(fit.rows(), "feature string, mean double, std double") \
         .write.mode("overwrite").parquet(f"{out}/fitted")
     return feat.standard_scale(hist, fit).select(ENTITY_KEY, EVENT_TS, WRITTEN, *FEATURES)
+
+
+# ------------------------------------------------------ reference SQL (DuckDB)
+
+_FEATURE_LIST = ", ".join(f'"{c}"' for c in FEATURES)
+# Rows tied on both timestamps may differ in values; either may be served.
+# The statements settle such ties the way the jobs do (greatest values first,
+# NULL lowest), so results compare exactly.
+_TIE_BREAK = ", ".join(f'"{c}" DESC NULLS LAST' for c in FEATURES)
+_F_TIE_BREAK = ", ".join(f'f."{c}" DESC NULLS LAST' for c in FEATURES)
+_M_FEATURES = ", ".join(f'm."{c}"' for c in FEATURES)
+
+POINT_IN_TIME_JOIN_SQL = f"""
+WITH c AS (
+  SELECT r.request_id, f.event_timestamp, {", ".join(f'f."{c}"' for c in FEATURES)},
+         row_number() OVER (PARTITION BY r.request_id
+                            ORDER BY f.event_timestamp DESC, f.created_at DESC, {_F_TIE_BREAK}) AS rn
+  FROM score_requests r JOIN feature_history f
+    ON f.patient_id = r.patient_id AND f.event_timestamp <= r.requested_at
+   AND f.event_timestamp >= r.requested_at - INTERVAL 3650 DAY)
+SELECT r.request_id, r.patient_id, r.requested_at, m.event_timestamp AS feature_timestamp, {_M_FEATURES}
+FROM score_requests r LEFT JOIN (SELECT * FROM c WHERE rn = 1) m ON m.request_id = r.request_id
+"""
+
+_SNAPSHOT_SQL = f"""
+snap AS (SELECT * FROM (
+  SELECT patient_id, event_timestamp, created_at, {_FEATURE_LIST},
+         row_number() OVER (PARTITION BY patient_id ORDER BY event_timestamp DESC, created_at DESC, {_TIE_BREAK}) AS rn
+  FROM feature_history) WHERE rn = 1)
+"""
+
+MATERIALIZE_ONLINE_STORE_SQL = f"""
+SELECT patient_id, event_timestamp, created_at, {_FEATURE_LIST} FROM (
+  SELECT *, row_number() OVER (PARTITION BY patient_id ORDER BY event_timestamp DESC, created_at DESC, {_TIE_BREAK}) AS rn
+  FROM feature_history
+  WHERE event_timestamp <= TIMESTAMP '2026-07-01 00:00:00' AND created_at <= TIMESTAMP '2026-07-01 00:00:00'
+    AND event_timestamp > TIMESTAMP '2026-07-01 00:00:00' - INTERVAL 3650 DAY) WHERE rn = 1
+"""
+
+LOOKUP_ONLINE_FEATURES_SQL = "WITH " + _SNAPSHOT_SQL + f"""
+SELECT r.request_id, r.batch_id, r.position, r.patient_id, {_M_FEATURES}
+FROM score_requests r LEFT JOIN snap m ON m.patient_id = r.patient_id
+"""
+
+MISSING_ENTITIES_SQL = "WITH " + _SNAPSHOT_SQL + """,
+w AS (SELECT DISTINCT batch_id, patient_id FROM score_requests)
+SELECT w.batch_id, w.patient_id,
+       CASE WHEN w.patient_id IS NULL THEN 'null_id' WHEN m.patient_id IS NULL THEN 'absent' ELSE 'all_null' END AS reason
+FROM w LEFT JOIN snap m ON m.patient_id = w.patient_id
+WHERE w.patient_id IS NULL OR m.patient_id IS NULL OR (""" + " AND ".join(f'm."{c}" IS NULL' for c in FEATURES) + ")"
+
+LIST_PATIENTS_SQL = """
+SELECT patient_id, (SELECT count(DISTINCT patient_id) FROM feature_history)::BIGINT AS total
+FROM (SELECT DISTINCT patient_id FROM feature_history) ORDER BY patient_id LIMIT 50
+"""
+
+ASSIGN_PATIENT_IDS_SQL = """
+SELECT response_id, row_number() OVER (ORDER BY response_id)::BIGINT AS patient_id,
+       TIMESTAMP '2024-01-01 00:00:00' AS event_timestamp
+FROM (SELECT DISTINCT response_id FROM survey_responses)
+"""
+
+ONE_HOT_CHANNEL_SQL = """
+SELECT request_id, channel, CASE WHEN channel = 'batch' THEN 1 ELSE 0 END AS channel_batch,
+       CASE WHEN channel = 'ui' THEN 1 ELSE 0 END AS channel_ui
+FROM score_requests
+"""

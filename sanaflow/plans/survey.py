@@ -257,3 +257,94 @@ def survey_eda_report(spark: SparkSession, data_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.withColumnRenamed("column", "item")
+
+
+# ------------------------------------------------------ reference SQL (DuckDB)
+# Plain SQL statements of what several survey jobs return, over views named
+# after the tables; the tests compare the jobs with them.
+
+def _nan_null(c: str) -> str:
+    return f'CASE WHEN isnan("{c}") THEN NULL ELSE "{c}" END'
+
+
+DEDUPLICATE_SURVEY_SQL = "SELECT DISTINCT * FROM survey_responses"
+
+COERCE_BMI_MISSING_SQL = """
+SELECT response_id, CASE WHEN BMI = 0 OR isnan(BMI) THEN NULL ELSE BMI END AS BMI FROM survey_responses
+"""
+
+BMI_CATEGORY_SQL = """
+SELECT response_id, BMI, CASE WHEN BMI < 18.5 THEN 0 WHEN BMI < 25 THEN 1 WHEN BMI < 30 THEN 2 ELSE 3 END AS bmi_category
+FROM survey_responses
+"""
+
+AGE_GROUP_SQL = """
+SELECT response_id, Age, CASE WHEN Age <= 4 THEN 0 WHEN Age <= 8 THEN 1 ELSE 2 END AS age_group FROM survey_responses
+"""
+
+IMPUTE_BMI_MEDIAN_SQL = """
+WITH d AS (SELECT DISTINCT * FROM survey_responses),
+c AS (SELECT response_id, CASE WHEN BMI = 0 OR isnan(BMI) THEN NULL ELSE BMI END AS bmi FROM d),
+m AS (SELECT quantile_cont(bmi, 0.5) AS med FROM c)
+SELECT response_id, coalesce(bmi, med) AS BMI, med AS bmi_median FROM c, m
+"""
+
+CAP_BMI_OUTLIERS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM survey_responses),
+c AS (SELECT response_id, CASE WHEN BMI = 0 OR isnan(BMI) THEN NULL ELSE BMI END AS bmi FROM d),
+m AS (SELECT quantile_cont(bmi, 0.5) AS med FROM c),
+i AS (SELECT response_id, coalesce(bmi, med) AS b FROM c, m),
+q AS (SELECT quantile_cont(b, 0.25) AS q1, quantile_cont(b, 0.75) AS q3 FROM i),
+f AS (SELECT greatest(10, q1 - 1.5 * (q3 - q1)) AS lo, q3 + 1.5 * (q3 - q1) AS hi FROM q)
+SELECT response_id, CASE WHEN b < lo THEN lo WHEN b > hi THEN hi ELSE b END AS BMI,
+       (b < lo OR b > hi) AS was_capped, lo AS lower, hi AS upper
+FROM i, f
+"""
+
+DUPLICATE_SUMMARY_SQL = """
+WITH t AS (SELECT count(*) AS n FROM survey_responses),
+d AS (SELECT count(*) AS k FROM (SELECT DISTINCT * FROM survey_responses))
+SELECT (n - k)::BIGINT AS duplicate_rows, n::BIGINT AS total_rows,
+       CASE WHEN n > 0 THEN round(100.0 * (n - k) / n, 2) ELSE 0 END::DOUBLE AS duplicate_percentage,
+       (n - k) = 0 AS passed
+FROM t, d
+"""
+
+NULL_COUNTS_SQL = (
+    "WITH c AS ("
+    + " UNION ALL ".join(
+        f"SELECT '{c}' AS \"column\", count(*) FILTER (WHERE \"{c}\" IS NULL OR isnan(\"{c}\"))::BIGINT AS null_count "
+        f"FROM survey_responses" for c in SURVEY_ANSWERS)
+    + ") SELECT \"column\", null_count, (SELECT sum(null_count) FROM c)::BIGINT AS total_nulls FROM c WHERE null_count > 0"
+)
+
+VALUE_FREQUENCIES_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS \"column\", {_nan_null(c)}::DOUBLE AS value, count(*)::BIGINT AS count "
+    f"FROM survey_responses WHERE {_nan_null(c)} IS NOT NULL GROUP BY 2" for c in SURVEY_ANSWERS)
+
+CONDITIONAL_DIABETES_RATES_SQL = " UNION ALL ".join(
+    f"SELECT '{f}' AS feature, "
+    f"100.0 * count(*) FILTER (WHERE \"{f}\" = 1 AND Diabetes_012 = 2) / nullif(count(*) FILTER (WHERE \"{f}\" = 1), 0) AS yes_rate, "
+    f"100.0 * count(*) FILTER (WHERE \"{f}\" = 0 AND Diabetes_012 = 2) / nullif(count(*) FILTER (WHERE \"{f}\" = 0), 0) AS no_rate "
+    f"FROM survey_responses" for f in RISK_FLAGS)
+
+MIN_AND_P99_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS \"column\", min({_nan_null(c)}) AS min_value, quantile_cont({_nan_null(c)}, 0.99) AS p99 "
+    f"FROM survey_responses" for c in CONTINUOUS)
+
+OUTLIER_FENCES_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS \"column\", q1, q3, q1 - 1.5 * (q3 - q1) AS lower, q3 + 1.5 * (q3 - q1) AS upper, "
+    f"(SELECT count(*) FROM survey_responses WHERE {_nan_null(c)} < q1 - 1.5 * (q3 - q1) "
+    f"OR {_nan_null(c)} > q3 + 1.5 * (q3 - q1))::BIGINT AS outliers "
+    f"FROM (SELECT quantile_cont({_nan_null(c)}, 0.25) AS q1, quantile_cont({_nan_null(c)}, 0.75) AS q3 "
+    f"FROM survey_responses)" for c in ["BMI", "Age", "MentHlth", "PhysHlth"])
+
+BMI_CATEGORY_CROSSTAB_SQL = """
+WITH d AS (SELECT DISTINCT * FROM survey_responses),
+b AS (SELECT CASE WHEN BMI < 18.5 THEN 0 WHEN BMI < 25 THEN 1 WHEN BMI < 30 THEN 2 ELSE 3 END AS bmi_category,
+             Diabetes_012 FROM d),
+cells AS (SELECT c AS bmi_category, l::DOUBLE AS Diabetes_012 FROM range(4) r(c), range(3) s(l))
+SELECT cells.bmi_category, cells.Diabetes_012,
+       (SELECT count(*) FROM b WHERE b.bmi_category = cells.bmi_category AND b.Diabetes_012 = cells.Diabetes_012)::BIGINT AS count
+FROM cells
+"""
