@@ -325,8 +325,9 @@ def pairwise_correlation(df: DataFrame, columns: list[str]) -> DataFrame:
     vy = n * F.col("syy") - sy * sy
     cov = n * F.col("sxy") - sx * sy
     corr = F.when((n >= 2) & (vx > 0) & (vy > 0), cov / F.sqrt(vx * vy))
-    corr = F.when(F.col("i") == F.col("j"), F.when((n >= 2) & (vx > 0), F.lit(1.0))).otherwise(
-        F.least(F.greatest(corr, F.lit(-1.0)), F.lit(1.0)))
+    # least/greatest skip NULLs, so the clamp to [-1, 1] is guarded.
+    clamped = F.when(corr.isNotNull(), F.least(F.greatest(corr, F.lit(-1.0)), F.lit(1.0)))
+    corr = F.when(F.col("i") == F.col("j"), F.when((n >= 2) & (vx > 0), F.lit(1.0))).otherwise(clamped)
     # The name table has one row per column, so it is small by construction.
     names = df.sparkSession.createDataFrame(list(enumerate(columns)), "i int, column_a string")
     names_b = names.withColumnRenamed("i", "j").withColumnRenamed("column_a", "column_b")
