@@ -141,12 +141,15 @@ def feature_importances(model: PipelineModel, features: list[str]) -> list[tuple
 def fold_fit_sets(train: DataFrame, folds_col: str, k: int, key: str, features: list[str],
                   oversample: bool, seed: int = 42) -> dict[int, DataFrame]:
     """The fitting rows of each fold (all other folds), oversampled there when
-    asked and materialised once, to be shared by every candidate and family."""
+    asked and materialised once, to be shared by every candidate and family.
+
+    Oversampling for fitting uses the approximate neighbour search, the one
+    that scales with the minority class."""
     sets = {}
     for f in range(k):
         fit_rows = train.where(F.col(folds_col) != f)
         if oversample:
-            fit_rows = smote(fit_rows, LABEL, key, features, seed=seed)
+            fit_rows = smote(fit_rows, LABEL, key, features, seed=seed, exact=False)
         sets[f] = cut_lineage(fit_rows.select(LABEL, *features))
     return sets
 

@@ -209,7 +209,7 @@ def run_training_stage(spark: SparkSession, rows: DataFrame, trained_on: str, ov
     tuned, _ = tune_families(train_folds, families, oversample, key)
     fit_rows = train_folds.drop("fold")
     if oversample:
-        fit_rows = sampling.smote(fit_rows, "label", key, FEATURES, seed=SEED)
+        fit_rows = sampling.smote(fit_rows, "label", key, FEATURES, seed=SEED, exact=False)
     fit_rows = cut_lineage(fit_rows.select("label", *FEATURES))
     best = {}
     for family in families:
