@@ -8,6 +8,7 @@ import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from sanaflow.functions import at_risk, nan_to_null
 from sanaflow.operators import cleaning, evaluation as ev, features as feat, ranking, sampling, training
@@ -157,17 +158,35 @@ def tune_families(train_folds: DataFrame, families: list[str], oversample: bool
     return training.cross_validate(train_folds, sets, "fold", families, FEATURES, SEED), sets
 
 
-def tune_hyperparameters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five-fold grid search per family ranked by mean class-1 recall."""
-    train_folds = _with_folds(model_rows(spark, data_dir))
-    tuned, _ = tune_families(train_folds, FAMILIES)
+SEARCH_SCHEMA = "family string, candidate string, mean_recall double, rank int"
+
+
+def search_table(spark: SparkSession, tuned: dict) -> DataFrame:
+    """One row per family and candidate with its mean recall and rank (1 best, ties to the earlier)."""
     rows = []
-    for family in FAMILIES:
-        scored = tuned[family]
+    for family, scored in tuned.items():
         order = sorted(range(len(scored)), key=lambda i: (-scored[i][1], i))
         rank = {i: r + 1 for r, i in enumerate(order)}
         rows += [(family, training.candidate_name(p), float(m), rank[i]) for i, (p, m) in enumerate(scored)]
-    return spark.createDataFrame(rows, "family string, candidate string, mean_recall double, rank int")
+    return spark.createDataFrame(rows, SEARCH_SCHEMA)
+
+
+def tune_hyperparameters(spark: SparkSession, data_dir: str, reuse: bool = True) -> DataFrame:
+    """Five-fold grid search per family ranked by mean class-1 recall.
+
+    The training stage runs the same seeded search and records it; with
+    ``reuse`` the record of the latest stage on the same data is returned
+    instead of fitting the 65 models again.
+    """
+    if reuse:
+        try:
+            entry = ModelRegistry(spark, store_dir(spark, "registry")).entry(trained_on=source_tag("survey", data_dir))
+            return spark.read.parquet(f"{entry['meta']['run_dir']}/search")
+        except (LookupError, KeyError, AnalysisException):
+            pass
+    train_folds = _with_folds(model_rows(spark, data_dir))
+    tuned, _ = tune_families(train_folds, FAMILIES)
+    return search_table(spark, tuned)
 
 
 # ----------------------------------------------------------- training stage
@@ -207,6 +226,7 @@ def run_training_stage(spark: SparkSession, rows: DataFrame, trained_on: str, ov
     test = cut_lineage(rows.where(F.col("split") == "test"))
     started = time.time()
     tuned, _ = tune_families(train_folds, families, oversample, key)
+    search_table(spark, tuned).write.mode("overwrite").parquet(f"{run_dir}/search")
     fit_rows = train_folds.drop("fold")
     if oversample:
         fit_rows = sampling.smote(fit_rows, "label", key, FEATURES, seed=SEED, exact=False)
