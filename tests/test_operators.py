@@ -171,3 +171,48 @@ def test_dense_row_number_has_no_gaps_across_buckets(spark):
     out = ranking.dense_row_number(df, "k", "rn", n_buckets=7)
     r = out.agg(F.min("rn"), F.max("rn"), F.count_distinct("rn"), F.sum(F.when(F.col("rn") == F.col("k") + 1, 1))).first()
     assert tuple(r) == (1, 5000, 5000, 5000)
+
+
+def test_class_density_matches_numpy(spark):
+    import numpy as np
+    vals = [18.0, 22.0, 22.0, 25.0, 31.0, 40.0]
+    df = spark.createDataFrame([(0.0, v) for v in vals] + [(1.0, 20.0), (2.0, None)], "y double, BMI double")
+    out = sorted(profiling.class_density(df, ["BMI"], "y", [0, 1, 2], 200).collect(), key=lambda r: r["point"])
+    assert {r["class"] for r in out} == {0}
+    x = np.array(vals)
+    h = x.std(ddof=1) * len(x) ** (-0.2)
+    grid = np.linspace(x.min() - 3 * h, x.max() + 3 * h, 200)
+    dens = np.exp(-0.5 * ((grid[:, None] - x[None, :]) / h) ** 2).sum(1) / (len(x) * h * np.sqrt(2 * np.pi))
+    assert len(out) == 200
+    for r in out[::37]:
+        assert math.isclose(r["x"], grid[r["point"]], rel_tol=1e-9)
+        assert math.isclose(r["density"], dens[r["point"]], rel_tol=1e-9)
+
+
+def test_approx_quantiles_rank_bound(spark):
+    import random
+    random.seed(5)
+    vals = [float(random.randint(0, 5000)) for _ in range(20000)]
+    df = spark.createDataFrame([(v,) for v in vals], "x double")
+    s = sorted(vals)
+    n = len(s)
+    for r in profiling.approx_quantiles(df, ["x"], [0.01, 0.5, 0.99], 0.001).collect():
+        below = sum(1 for v in s if v <= r["value"])
+        above = sum(1 for v in s if v >= r["value"])
+        assert below >= r["p"] * n - 0.001 * n and above >= (1 - r["p"]) * n - 0.001 * n
+
+
+def test_upsert_pushed_row_wins_and_is_cut_to_seconds(spark):
+    import datetime as dt
+    from sanaflow.operators import featurestore as fs
+    base = spark.createDataFrame([(1, dt.datetime(2025, 5, 1, 0, 0, 0, 5), dt.datetime(2025, 5, 1), 1.0),
+                                  (2, dt.datetime(2025, 5, 1, 0, 0, 0, 7), dt.datetime(2025, 5, 1), 2.0)],
+                                 "k long, ts timestamp_ntz, w timestamp_ntz, v float")
+    pushed = spark.createDataFrame([(1, dt.datetime(2024, 1, 1, 0, 0, 1, 999), dt.datetime(2026, 2, 1), 9.0),
+                                    (3, dt.datetime(2026, 1, 2, 3, 4, 5, 6), dt.datetime(2026, 2, 1), 3.0)],
+                                   "k long, ts timestamp_ntz, w timestamp_ntz, v float")
+    out = {r["k"]: (r["ts"], r["v"], r["pushed"]) for r in
+           fs.upsert(base, pushed, "k", ["ts", "w"], ["w", "ts"], ["v"], "ts").collect()}
+    assert out[1] == (dt.datetime(2024, 1, 1, 0, 0, 1), 9.0, True)
+    assert out[2] == (dt.datetime(2025, 5, 1, 0, 0, 0, 7), 2.0, False)
+    assert out[3] == (dt.datetime(2026, 1, 2, 3, 4, 5), 3.0, True)
