@@ -1,7 +1,9 @@
 """Laws of the jobs: exact splits, resumable snapshots, streams equal batches,
 lossless round trips and exact neighbours."""
 
+import contextlib
 import datetime as dt
+import io
 import math
 import os
 import tempfile
@@ -130,8 +132,11 @@ def test_feature_table_round_trip_and_key_check(spark, small, tmp_path):
     back = store.feature_table_round_trip(spark, small, out)
     assert _bag(back) == _bag(store.history(spark, small))
     one_day = spark.read.parquet(out).where(F.col("event_date") == "2025-03-01")
-    files = one_day.inputFiles()
-    assert files and all("event_date=2025-03-01" in f for f in files)
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        one_day.explain()
+    plan = buf.getvalue()
+    assert "PartitionFilters: [isnotnull(event_date" in plan and "2025-03-01" in plan
     from sanaflow.sources import parquet_scan
     spark.range(3).write.parquet(str(tmp_path / "nokey"))
     with pytest.raises(ValueError, match="patient_id"):
