@@ -4,6 +4,7 @@ and the training stage that selects and registers a champion."""
 from __future__ import annotations
 
 import hashlib
+import logging
 import time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,8 @@ from sanaflow.session import cut_lineage, store_dir, work_dir
 from sanaflow.sources import read_table
 from sanaflow.sources.registry import ModelRegistry
 
+log = logging.getLogger(__name__)
+
 KEY = "response_id"
 SEED = 42
 TEST_SIZE = 0.2
@@ -226,6 +229,7 @@ def run_training_stage(spark: SparkSession, rows: DataFrame, trained_on: str, ov
     test = cut_lineage(rows.where(F.col("split") == "test"))
     started = time.time()
     tuned, _ = tune_families(train_folds, families, oversample, key)
+    log.info("cross-validated %d families in %.1f s", len(families), time.time() - started)
     search_table(spark, tuned).write.mode("overwrite").parquet(f"{run_dir}/search")
     fit_rows = train_folds.drop("fold")
     if oversample:
@@ -237,6 +241,7 @@ def run_training_stage(spark: SparkSession, rows: DataFrame, trained_on: str, ov
         best[family] = scored[sorted(range(len(scored)), key=lambda i: (-scored[i][1], i))[0]][0]
     models = training.fit_many([(f, fit_rows, best[f]) for f in families], FEATURES, SEED)
     elapsed = time.time() - started
+    log.info("refitted the best candidates after %.1f s", elapsed)
     results = []
     for family in families:
         model = models[family]
