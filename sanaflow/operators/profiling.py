@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sanaflow.functions import nan_to_null
@@ -351,6 +351,6 @@ def target_correlations(df: DataFrame, columns: list[str], target: str) -> DataF
 
 
 def _small_window():
-    from pyspark.sql import Window
+    """A window over a small, bounded result (one row per column)."""
     return Window.partitionBy(F.lit(0))
 

@@ -13,7 +13,7 @@ from pyspark.sql.utils import AnalysisException
 
 from sanaflow.functions import at_risk, nan_to_null
 from sanaflow.operators import cleaning, evaluation as ev, features as feat, ranking, sampling, training
-from sanaflow.schema import DEFAULT_THRESHOLD, FAMILIES, FEATURES, LABEL
+from sanaflow.schema import DEFAULT_THRESHOLD, FAMILIES, FEATURES, KEPT_ANSWERS, LABEL
 from sanaflow.session import cut_lineage, store_dir, work_dir
 from sanaflow.sources import read_table
 from sanaflow.sources.registry import ModelRegistry
@@ -33,7 +33,7 @@ def labelled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``label`` is the at-risk truth (Diabetes_012 >= 1).
     """
-    raw = read_table(spark, data_dir, "survey_responses").select(KEY, LABEL, *[c for c in FEATURES[:19]])
+    raw = read_table(spark, data_dir, "survey_responses").select(KEY, LABEL, *KEPT_ANSWERS)
     cleaned, _ = cleaning.clean_table(raw, "BMI", key=KEY, drop=[])
     rows = feat.add_risk_features(cleaned)
     rows = rows.withColumn("label", at_risk(LABEL)).where(F.col("label").isNotNull())
