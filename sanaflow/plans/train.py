@@ -213,16 +213,36 @@ def _tuned_threshold(scored: DataFrame) -> float:
     return ev.best_threshold(sweep, ["_grp"], default=0.5).first()["threshold"]
 
 
+def fingerprint(rows: DataFrame) -> str:
+    """Order-independent content hash of a table: row count and the sum of row hashes."""
+    r = rows.select(F.xxhash64(*rows.columns).alias("h")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.col("h").cast("decimal(38,0)")).alias("s")).first()
+    return f"{r['n']}:{r['s']}"
+
+
 def run_training_stage(spark: SparkSession, rows: DataFrame, trained_on: str, oversample: bool = True,
                        registry_root: str | None = None, run_dir: str | None = None,
-                       families: list[str] | None = None, key: str = KEY) -> DataFrame:
+                       families: list[str] | None = None, key: str = KEY, reuse: bool = True) -> DataFrame:
     """Tune, refit, test and compare the families; register the champion.
 
     ``rows`` holds ``response_id``-like keys, ``label``, the features and
     ``split``. Writes the split with folds, per-family parameters and
     metrics, the assessment and overfitting reports, and the champion.
+
+    The stage is deterministic given its rows and settings. With ``reuse``,
+    a stage already recorded in the registry for rows with the same content
+    fingerprint returns its recorded comparison instead of refitting.
     """
     families = families or FAMILIES
+    reg = ModelRegistry(spark, registry_root or store_dir(spark, "registry"))
+    content_print = fingerprint(rows.select(key, "label", "split", *FEATURES)) + f"|{oversample}|{','.join(families)}"
+    if reuse:
+        try:
+            done = reg.entry(trained_on=trained_on)
+            if done["meta"].get("fingerprint") == content_print:
+                return spark.read.parquet(f"{done['meta']['run_dir']}/comparison")
+        except (LookupError, AnalysisException):
+            pass
     run_dir = run_dir or work_dir(spark, "training_stage")
     train_folds = _with_folds(rows, key)
     train_folds.write.mode("overwrite").parquet(f"{run_dir}/train_folds")
@@ -275,10 +295,9 @@ def run_training_stage(spark: SparkSession, rows: DataFrame, trained_on: str, ov
         .write.mode("append").parquet(store_dir(spark, "training_metrics"))
     for family, model in models.items():
         model.write().overwrite().save(f"{run_dir}/models/{family}")
-    reg = ModelRegistry(spark, registry_root or store_dir(spark, "registry"))
     champ = results[order[0]]
     reg.register(f"diabetes_{champion}", models[champion], champion, champ["threshold"], champ["params"],
-                 {"features": FEATURES, "run_dir": run_dir}, trained_on)
+                 {"features": FEATURES, "run_dir": run_dir, "fingerprint": content_print}, trained_on)
     return spark.read.parquet(f"{run_dir}/comparison")
 
 
