@@ -177,3 +177,23 @@ def test_smote_adds_rows_on_segments_between_neighbours(spark):
         x, y = src[r["source_response_id"]], src[r["neighbour_response_id"]]
         for v, lo, hi in ((r["a"], x[0], y[0]), (r["b"], x[1], y[1])):
             assert min(lo, hi) - 1e-9 <= v <= max(lo, hi) + 1e-9
+
+
+def test_registered_model_reloads_and_scores_the_same(spark, small, tmp_path):
+    from sanaflow.operators import training
+    from sanaflow.sources.registry import ModelRegistry
+
+    rows = train.model_rows(spark, small)
+    fit_rows = rows.where("split = 'train'")
+    model = training.fit_model(fit_rows, "logistic_regression", {"C": 0.1}, FEATURES)
+    reg = ModelRegistry(spark, str(tmp_path / "registry"))
+    for _ in range(2):
+        reg.register("diabetes_logistic_regression", model, "logistic_regression", 0.4, {"C": 0.1}, {}, "t")
+    entry = reg.entry("diabetes_logistic_regression")
+    assert entry["model_version"] == 2 and entry["threshold"] == 0.4
+    test = rows.where("split = 'test'")
+    a = training.class1_probability(model, test, "p").select("response_id", "p")
+    b = training.class1_probability(reg.load(entry), test, "p").select("response_id", "p")
+    assert sorted(a.collect()) == sorted(b.collect())
+    with pytest.raises(LookupError):
+        reg.entry("diabetes_unknown")
