@@ -98,6 +98,18 @@ def scaling_stage(scaling: Scaling) -> SQLTransformer:
     return SQLTransformer(statement=f"SELECT * EXCEPT ({others}), {cols} FROM __THIS__")
 
 
+# Rows per partition of a fit's cached input. Small inputs get few partitions,
+# so concurrent fits (cross-validation) do not drown in task overhead; large
+# inputs spread over the whole cluster.
+ROWS_PER_FIT_PARTITION = 200_000
+
+
+def fit_partitions(rows: DataFrame) -> int:
+    sc = rows.sparkSession.sparkContext
+    n = rows.count()
+    return max(1, min(sc.defaultParallelism * 4, -(-n // ROWS_PER_FIT_PARTITION)))
+
+
 def fit_model(train: DataFrame, family: str, params: dict, features: list[str], seed: int = 42) -> PipelineModel:
     """Fit one family with ``params`` on rows holding ``label`` and the features."""
     rows = train.where(F.col(LABEL).isNotNull())
@@ -115,7 +127,7 @@ def fit_model(train: DataFrame, family: str, params: dict, features: list[str],
     # spread over the cluster's cores, for the duration of the fit.
     cols = [LABEL] + ([WEIGHT] if family in WEIGHTED else []) + features
     spark = rows.sparkSession
-    held = rows.select(*cols).repartition(spark.sparkContext.defaultParallelism).persist()
+    held = rows.select(*cols).repartition(fit_partitions(rows)).persist()
     try:
         return Pipeline(stages=stages).fit(held)
     finally:
