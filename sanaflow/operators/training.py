@@ -104,13 +104,18 @@ def scaling_stage(scaling: Scaling) -> SQLTransformer:
 ROWS_PER_FIT_PARTITION = 200_000
 
 
-def fit_partitions(rows: DataFrame) -> int:
+def fit_partitions(rows: DataFrame, concurrent_fits: int = 1) -> int:
+    """Partitions for a fit's input: enough for its size, and at least the
+    cores left to it when ``concurrent_fits`` fits share the cluster."""
     sc = rows.sparkSession.sparkContext
     n = rows.count()
-    return max(1, min(sc.defaultParallelism * 4, -(-n // ROWS_PER_FIT_PARTITION)))
+    by_size = -(-n // ROWS_PER_FIT_PARTITION)
+    by_cores = max(1, sc.defaultParallelism // max(1, concurrent_fits))
+    return max(1, min(sc.defaultParallelism * 4, max(by_size, by_cores)))
 
 
-def fit_model(train: DataFrame, family: str, params: dict, features: list[str], seed: int = 42) -> PipelineModel:
+def fit_model(train: DataFrame, family: str, params: dict, features: list[str], seed: int = 42,
+              concurrent_fits: int = 1) -> PipelineModel:
     """Fit one family with ``params`` on rows holding ``label`` and the features."""
     rows = train.where(F.col(LABEL).isNotNull())
     if family in WEIGHTED:
@@ -127,7 +132,7 @@ def fit_model(train: DataFrame, family: str, params: dict, features: list[str],
     # spread over the cluster's cores, for the duration of the fit.
     cols = [LABEL] + ([WEIGHT] if family in WEIGHTED else []) + features
     spark = rows.sparkSession
-    held = rows.select(*cols).repartition(fit_partitions(rows)).persist()
+    held = rows.select(*cols).repartition(fit_partitions(rows, concurrent_fits)).persist()
     try:
         return Pipeline(stages=stages).fit(held)
     finally:
@@ -178,7 +183,7 @@ def cross_validate(train: DataFrame, fit_sets: dict[int, DataFrame], folds_col:
 
     def score(job):
         fam, ci, f = job
-        model = fit_model(fit_sets[f], fam, candidates(fam)[ci], features, seed)
+        model = fit_model(fit_sets[f], fam, candidates(fam)[ci], features, seed, concurrent_fits=parallelism)
         held = class1_probability(model, held_out[f], "_p")
         r = held.agg(F.count_if((F.col(LABEL) == 1) & (F.col("_p") >= 0.5)).alias("tp"),
                      F.count_if(F.col(LABEL) == 1).alias("pos")).first()
@@ -199,5 +204,6 @@ def fit_many(fits: list[tuple[str, DataFrame, dict]], features: list[str], seed:
              parallelism: int = 4) -> dict[str, PipelineModel]:
     """Fit several (family, rows, params) concurrently; returns models by family."""
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        models = list(pool.map(lambda t: fit_model(t[1], t[0], t[2], features, seed), fits))
+        models = list(pool.map(lambda t: fit_model(t[1], t[0], t[2], features, seed,
+                                                   concurrent_fits=min(parallelism, len(fits))), fits))
     return {fam: m for (fam, _, _), m in zip(fits, models)}
