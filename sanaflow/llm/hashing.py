@@ -18,6 +18,12 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def hashes_of(words: list[bytes]) -> np.ndarray:
+    array = np.empty(len(words), object)
+    array[:] = words
+    return pd.util.hash_array(array, categorize=False) if words else np.zeros(0, np.uint64)
+
+
 def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of the texts, one after the other, and where each text starts.
 
@@ -29,11 +35,7 @@ def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     for i, text in enumerate(texts):
         words += text.encode("utf-8", "replace").split()
         starts[i + 1] = len(words)
-    if not words:
-        return np.zeros(0, np.uint64), starts
-    array = np.empty(len(words), object)
-    array[:] = words
-    return pd.util.hash_array(array, categorize=False), starts
+    return hashes_of(words), starts
 
 
 def window_hashes(words: np.ndarray, at: np.ndarray, size: int, seed: int = 0) -> np.ndarray:
