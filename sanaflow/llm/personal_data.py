@@ -115,14 +115,19 @@ def find_spans(docs: DataFrame) -> DataFrame:
     exclusive. A null text counts as empty and has no spans. Other columns are
     ignored.
     """
-    out = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    return _with_spans(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")))
+
+
+def _with_spans(out: DataFrame) -> DataFrame:
+    """Add ``spans`` to a table with a ``text`` column."""
+    columns = out.columns
     none = F.array().cast("array<string>")
     for kind, pattern in PATTERNS.items():
         possible = F.contains("text", F.lit(NEEDED[kind])) if kind in NEEDED else F.lit(True)
         out = out.withColumn(f"{kind}_matches", F.when(possible, F.regexp_extract_all("text", F.lit(pattern), F.lit(0))).otherwise(none))
     for kind, pattern in PATTERNS.items():
         out = out.withColumn(f"{kind}_gaps", F.when(F.size(f"{kind}_matches") > 0, F.split("text", pattern, -1)))
-    return out.select("doc_id", "text", F.array_sort(F.concat(*map(_confirmed, PATTERNS))).alias("spans"))
+    return out.select(*columns, F.array_sort(F.concat(*map(_confirmed, PATTERNS))).alias("spans"))
 
 
 def masked(text: Column, spans: Column) -> Column:
@@ -139,6 +144,13 @@ def masked(text: Column, spans: Column) -> Column:
         spans, start, add, lambda done: F.concat(done["out"], text.substr(done["at"] + 1, F.length(text)))))
 
 
+def mask_documents(docs: DataFrame) -> DataFrame:
+    """``docs(text, ...)`` with personal data in the texts masked and all other columns as they are."""
+    found = _with_spans(docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.coalesce("text", F.lit("")).alias("text")))
+    text = F.when(F.col("row.text").isNotNull(), masked(F.col("text"), F.col("spans")))
+    return found.select(*[text.alias(c) if c == "text" else F.col(f"row.`{c}`") for c in docs.columns])
+
+
 def listed(spans: Column) -> Column:
     """Spans as ``kind:start:end``, joined by commas."""
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")

@@ -128,6 +128,18 @@ def score_quality(docs: DataFrame, model: GBTClassificationModel | None) -> Data
     return docs.select("doc_id", "text").mapInArrow(score, "doc_id long, score double")
 
 
+def keep_good(docs: DataFrame, model: GBTClassificationModel | None) -> DataFrame:
+    """The rows of ``docs(text, ...)`` that score 0.5 or more, with all their columns."""
+    trees = FlatTrees(model) if model is not None else None
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbers = np.array([statistics(t or "") for t in batch["text"].to_pylist()])
+            yield batch.filter(pa.array(trees.probability(numbers) >= 0.5)) if trees and len(numbers) else batch
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def quality_model(spark: SparkSession, data_dir: str) -> GBTClassificationModel | None:
     """Fit on labelled documents outside the held-out fold."""
     labels = read_table(spark, data_dir, "labels").where(fold(F.col("doc_id"), 3) != 1)
