@@ -34,6 +34,7 @@ BUCKET_BYTES = 16_000_000  # of text for each bucket of an exchange
 PLACES = pa.schema([("doc_id", pa.int64()), ("places", pa.binary())])
 SENT = pa.schema([("bucket", pa.int32()), ("names", pa.binary()), ("docs", pa.binary()), ("counts", pa.binary()),
                   ("places", pa.binary()), ("known", pa.binary())])
+HOMEWARD = pa.schema([("home", pa.int32()), ("docs", pa.binary()), ("counts", pa.binary()), ("places", pa.binary())])
 SENT_DDL = "bucket int, names binary, docs binary, counts binary, places binary, known binary"
 FIRST, LATER = 1, 2  # what is known of a place before the exchange: it is the first of several, or a later one
 
@@ -77,11 +78,11 @@ def recompress(words: np.ndarray, doc: np.ndarray, windows: np.ndarray, size: in
     return names, at, low, high
 
 
-def packed(doc_ids: np.ndarray, doc: np.ndarray, places: np.ndarray) -> tuple[bytes, bytes, bytes]:
-    """Places grouped by document: ids, number of places of each, places."""
-    new = np.flatnonzero(np.append(True, doc[1:] != doc[:-1])) if len(doc) else np.zeros(0, np.int64)
-    counts = np.diff(np.append(new, len(doc)))
-    return doc_ids[doc[new]].tobytes(), counts.astype(np.int32).tobytes(), places.astype(np.int32).tobytes()
+def packed(docs: np.ndarray, places: np.ndarray) -> tuple[bytes, bytes, bytes]:
+    """Places in order of their documents: ids, number of places of each, places."""
+    new = np.flatnonzero(np.append(True, docs[1:] != docs[:-1])) if len(docs) else np.zeros(0, np.int64)
+    counts = np.diff(np.append(new, len(docs)))
+    return docs[new].tobytes(), counts.astype(np.int32).tobytes(), places.astype(np.int32).tobytes()
 
 
 def send(names: np.ndarray, bucket: np.ndarray, doc_ids: np.ndarray, doc: np.ndarray, places: np.ndarray) -> pa.RecordBatch:
@@ -103,15 +104,15 @@ def send(names: np.ndarray, bucket: np.ndarray, doc_ids: np.ndarray, doc: np.nda
     for b, (start, end) in enumerate(zip(cuts, cuts[1:])):
         if end > start:
             own = order[start:end]
-            rows.append((b, names[own][known[own] != LATER].tobytes(), *packed(doc_ids, doc[own], places[own]), known[own].tobytes()))
+            rows.append((b, names[own][known[own] != LATER].tobytes(), *packed(doc_ids[doc[own]], places[own]), known[own].tobytes()))
     columns = zip(*rows) if rows else [[]] * len(SENT)
     return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, SENT)], schema=SENT)
 
 
-def meet(later_only: bool) -> Callable[[pa.Table], pa.Table]:
+def meet(later_only: bool, buckets: int) -> Callable[[pa.Table], pa.Table]:
     """Compare the names of one bucket; return the places whose name repeats.
 
-    With ``later_only`` the earliest place of each name, by document id and
+    They are packed by ``home``, the bucket that gathers all places of a document. With ``later_only`` the earliest place of each name, by document id and
     then by place, is left out.
     """
     def compare(table: pa.Table) -> pa.Table:
@@ -128,17 +129,29 @@ def meet(later_only: bool) -> Callable[[pa.Table], pa.Table]:
             repeats[named[order[:-1][equal]]] = True
             repeats |= known == FIRST
         found = np.flatnonzero(repeats)
-        found = found[np.argsort(docs[found], kind="stable")]
-        docs, places = docs[found], places[found]
-        cuts = np.flatnonzero(np.append(True, docs[1:] != docs[:-1])) if len(docs) else np.zeros(0, np.int64)
-        parts = [p.tobytes() for p in np.split(places, cuts[1:])] if len(docs) else []
-        return pa.table([pa.array(docs[cuts], pa.int64()), pa.array(parts, pa.binary())], schema=PLACES)
+        home = (mix(docs[found].view(np.uint64)) % np.uint64(buckets)).astype(np.int32)
+        order = np.lexsort((docs[found], home))
+        found, home = found[order], home[order]
+        cuts = np.flatnonzero(np.append(True, home[1:] != home[:-1])) if len(home) else np.zeros(0, np.int64)
+        rows = [(h, *packed(docs[own], places[own])) for h, own in zip(home[cuts], np.split(found, cuts[1:]))]
+        columns = zip(*rows) if rows else [[]] * len(HOMEWARD)
+        return pa.Table.from_arrays([pa.array(c, f.type) for c, f in zip(columns, HOMEWARD)], schema=HOMEWARD)
 
     return compare
 
 
-def joined(parts: list[bytes] | None) -> np.ndarray:
-    return np.frombuffer(b"".join(parts or []), np.int32)
+def gather(table: pa.Table) -> pa.Table:
+    """One row for each document of a home bucket, with all its places."""
+    read = lambda column, kind: np.frombuffer(b"".join(table[column].to_pylist()), kind)
+    docs, places = np.repeat(read("docs", np.int64), read("counts", np.int32)), read("places", np.int32)
+    order = np.argsort(docs, kind="stable")
+    docs, places = docs[order], places[order]
+    cuts = np.flatnonzero(np.append(True, docs[1:] != docs[:-1]))
+    return pa.table([pa.array(docs[cuts], pa.int64()), pa.array([p.tobytes() for p in np.split(places, cuts[1:])], pa.binary())], schema=PLACES)
+
+
+def unpacked(places: bytes | None) -> np.ndarray:
+    return np.frombuffer(places or b"", np.int32)
 
 
 def in_order(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -185,8 +198,8 @@ def remove_repeats(docs: DataFrame, window: int = 20, digests: bool = False) ->
             words, starts, doc, windows, names, at, low, high = parsed(batch)
             if len(windows):
                 shared = np.zeros(len(words), bool)
-                for start, parts in zip(starts, batch["parts"].to_pylist()):
-                    shared[start + joined(parts)] = True
+                for start, places in zip(starts, batch["places"].to_pylist()):
+                    shared[start + unpacked(places)] = True
                 alone = np.append(0, np.cumsum(~shared[at]))
                 possible = (low >= high) | (alone[np.maximum(high, low)] == alone[low])
                 windows = windows[possible]
@@ -197,10 +210,9 @@ def remove_repeats(docs: DataFrame, window: int = 20, digests: bool = False) ->
     def removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):
             rows = []
-            for text, parts in zip(batch["text"].to_pylist(), batch["parts"].to_pylist()):
+            for text, places in zip(batch["text"].to_pylist(), map(unpacked, batch["places"].to_pylist())):
                 words = text.encode().split()
                 edge = np.zeros(len(words) + 1, np.int64)
-                places = joined(parts)
                 np.add.at(edge, places, 1)
                 np.add.at(edge, places + window if len(places) else places, -1)
                 stays = np.cumsum(edge)[:-1] == 0
@@ -212,8 +224,8 @@ def remove_repeats(docs: DataFrame, window: int = 20, digests: bool = False) ->
                                               "n_removed": pa.array(gone, pa.int64()), name: pa.array(kept, pa.string())})
 
     def with_places(sent: DataFrame, later_only: bool) -> DataFrame:
-        found = sent.groupBy("bucket").applyInArrow(meet(later_only), "doc_id long, places binary")
-        return docs.join(found.groupBy("doc_id").agg(F.collect_list("places").alias("parts")), "doc_id", "left")
+        found = sent.groupBy("bucket").applyInArrow(meet(later_only, buckets), "home int, docs binary, counts binary, places binary")
+        return docs.join(found.groupBy("home").applyInArrow(gather, "doc_id long, places binary"), "doc_id", "left")
 
     name = "kept_sha256" if digests else "kept"
     shared = with_places(docs.mapInArrow(symbols, SENT_DDL), later_only=False)
