@@ -174,7 +174,7 @@ def class_density(df: DataFrame, columns: list[str], label: str, classes: list[i
         F.min("value").alias("lo"), F.max("value").alias("hi")))
     mean = F.col("s1") / F.col("n")
     var = (F.col("s2") - F.col("n") * mean * mean) / (F.col("n") - 1)
-    stats = (stats.where(F.col("n") >= 2)
+    stats = (stats.where((F.col("n") >= 2) & (F.col("lo") < F.col("hi")))
              .withColumn("sd", F.sqrt(F.greatest(var, F.lit(0.0))))
              .where(F.col("sd") > 0)
              .withColumn("h", F.col("sd") * F.pow(F.col("n").cast("double"), F.lit(-0.2))))
@@ -285,7 +285,7 @@ def _comoment_partials(columns: list[str]):
 
     def partials(batches):
         acc = np.zeros((6, k, k))
-        seen = False
+        low, high = np.full((k, k), np.inf), np.full((k, k), -np.inf)
         for pdf in batches:
             x = pdf[columns].to_numpy(dtype="float64", na_value=np.nan)
             m = (~np.isnan(x)).astype("float64")
@@ -296,17 +296,21 @@ def _comoment_partials(columns: list[str]):
             acc[3] += (x0 * x0).T @ m
             acc[4] += m.T @ (x0 * x0)
             acc[5] += x0.T @ x0
-            seen = True
-        if seen:
-            yield pd.DataFrame({
-                "i": ii.ravel().astype("int32"), "j": jj.ravel().astype("int32"),
-                "n": acc[0].ravel(), "sx": acc[1].ravel(), "sy": acc[2].ravel(),
-                "sxx": acc[3].ravel(), "syy": acc[4].ravel(), "sxy": acc[5].ravel()})
+            for j in range(k):
+                own = m[:, j:j + 1] * m > 0
+                low[:, j] = np.minimum(low[:, j], np.where(own, x, np.inf).min(axis=0, initial=np.inf))
+                high[:, j] = np.maximum(high[:, j], np.where(own, x, -np.inf).max(axis=0, initial=-np.inf))
+        yield pd.DataFrame({
+            "i": ii.ravel().astype("int32"), "j": jj.ravel().astype("int32"),
+            "n": acc[0].ravel(), "sx": acc[1].ravel(), "sy": acc[2].ravel(),
+            "sxx": acc[3].ravel(), "syy": acc[4].ravel(), "sxy": acc[5].ravel(),
+            "lx": low.ravel(), "hx": high.ravel(), "ly": low.T.ravel(), "hy": high.T.ravel()})
 
     return partials
 
 
-_PARTIAL_SCHEMA = "i int, j int, n double, sx double, sy double, sxx double, syy double, sxy double"
+_PARTIAL_SCHEMA = ("i int, j int, n double, sx double, sy double, sxx double, syy double, sxy double, "
+                   "lx double, hx double, ly double, hy double")
 
 
 def pairwise_correlation(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -319,19 +323,24 @@ def pairwise_correlation(df: DataFrame, columns: list[str]) -> DataFrame:
     """
     data = df.select(*[nan_to_null(F.col(c).cast("double")).alias(c) for c in columns])
     sums = (data.mapInPandas(_comoment_partials(columns), _PARTIAL_SCHEMA)
-            .groupBy("i", "j").agg(*[F.sum(c).alias(c) for c in ["n", "sx", "sy", "sxx", "syy", "sxy"]]))
+            .groupBy("i", "j").agg(*[F.sum(c).alias(c) for c in ["n", "sx", "sy", "sxx", "syy", "sxy"]],
+                                    *[F.min(c).alias(c) for c in ["lx", "ly"]],
+                                    *[F.max(c).alias(c) for c in ["hx", "hy"]]))
     n, sx, sy = F.col("n"), F.col("sx"), F.col("sy")
     vx = n * F.col("sxx") - sx * sx
     vy = n * F.col("syy") - sy * sy
     cov = n * F.col("sxy") - sx * sy
-    corr = F.when((n >= 2) & (vx > 0) & (vy > 0), cov / F.sqrt(vx * vy))
+    # A constant side is told by its range: rounding can leave its variance above 0.
+    x_varies, y_varies = (vx > 0) & (F.col("lx") < F.col("hx")), (vy > 0) & (F.col("ly") < F.col("hy"))
+    corr = F.when((n >= 2) & x_varies & y_varies, cov / F.sqrt(vx * vy))
     # least/greatest skip NULLs, so the clamp to [-1, 1] is guarded.
     clamped = F.when(corr.isNotNull(), F.least(F.greatest(corr, F.lit(-1.0)), F.lit(1.0)))
-    corr = F.when(F.col("i") == F.col("j"), F.when((n >= 2) & (vx > 0), F.lit(1.0))).otherwise(clamped)
-    # The name table has one row per column, so it is small by construction.
-    names = df.sparkSession.createDataFrame(list(enumerate(columns)), "i int, column_a string")
-    names_b = names.withColumnRenamed("i", "j").withColumnRenamed("column_a", "column_b")
-    out = (sums.join(F.broadcast(names), "i").join(F.broadcast(names_b), "j")
+    corr = F.when(F.col("i") == F.col("j"), F.when((n >= 2) & x_varies, F.lit(1.0))).otherwise(clamped)
+    # One row per pair of columns, also for a table without rows; both sides are small by construction.
+    pairs = df.sparkSession.createDataFrame(
+        [(i, j, a, b) for i, a in enumerate(columns) for j, b in enumerate(columns)],
+        "i int, j int, column_a string, column_b string")
+    out = (pairs.join(F.broadcast(sums), ["i", "j"], "left")
            .select("column_a", "column_b", corr.alias("correlation"), "i", "j"))
     return out.orderBy("i", "j").drop("i", "j")
 

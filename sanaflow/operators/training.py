@@ -98,43 +98,39 @@ def scaling_stage(scaling: Scaling) -> SQLTransformer:
     return SQLTransformer(statement=f"SELECT * EXCEPT ({others}), {cols} FROM __THIS__")
 
 
-# Rows per partition of a fit's cached input. Small inputs get few partitions,
-# so concurrent fits (cross-validation) do not drown in task overhead; large
-# inputs spread over the whole cluster.
-ROWS_PER_FIT_PARTITION = 200_000
+# Rows per partition of a fit's input. Sampling inside a fit depends on the
+# partitions, so their number follows from the rows alone, never from the cluster.
+ROWS_PER_FIT_PARTITION = 50_000
 
 
-def fit_partitions(rows: DataFrame, concurrent_fits: int = 1) -> int:
-    """Partitions for a fit's input: enough for its size, and at least the
-    cores left to it when ``concurrent_fits`` fits share the cluster."""
-    sc = rows.sparkSession.sparkContext
-    n = rows.count()
-    by_size = -(-n // ROWS_PER_FIT_PARTITION)
-    by_cores = max(1, sc.defaultParallelism // max(1, concurrent_fits))
-    return max(1, min(sc.defaultParallelism * 4, max(by_size, by_cores)))
+def fit_input(train: DataFrame, features: list[str]) -> DataFrame:
+    """The labelled rows of ``train`` with class weights, held in memory for fitting.
 
+    Rows are placed by content and sorted, so the same rows give the same
+    model on any cluster. All fits on these rows share the held copy; the
+    caller releases it with ``unpersist`` after the last one.
+    """
+    rows = with_class_weights(train.where(F.col(LABEL).isNotNull()), LABEL, WEIGHT).select(LABEL, WEIGHT, *features)
+    partitions = max(1, -(-rows.count() // ROWS_PER_FIT_PARTITION))
+    return rows.repartition(partitions, *rows.columns).sortWithinPartitions(*rows.columns).persist()
 
-def fit_model(train: DataFrame, family: str, params: dict, features: list[str], seed: int = 42,
-              concurrent_fits: int = 1) -> PipelineModel:
-    """Fit one family with ``params`` on rows holding ``label`` and the features."""
-    rows = train.where(F.col(LABEL).isNotNull())
-    if family in WEIGHTED:
-        rows = with_class_weights(rows, LABEL, WEIGHT)
-        weight_sum = rows.agg(F.sum(WEIGHT)).first()[0]
-    else:
-        weight_sum = 1.0
+
+def fit_held(held: DataFrame, family: str, params: dict, features: list[str], seed: int = 42) -> PipelineModel:
+    """Fit one family with ``params`` on rows prepared by ``fit_input``."""
+    weight_sum = held.agg(F.sum(WEIGHT)).first()[0] if family in WEIGHTED else 1.0
     stages = []
     if family in SCALED:
-        stages.append(scaling_stage(fit_scaling(rows, features)))
+        stages.append(scaling_stage(fit_scaling(held, features)))
     stages.append(VectorAssembler(inputCols=features, outputCol=VECTOR, handleInvalid="keep"))
     stages.append(_estimator(family, params, weight_sum, seed))
-    # Iterative fits pass over their input many times: hold it in memory,
-    # spread over the cluster's cores, for the duration of the fit.
-    cols = [LABEL] + ([WEIGHT] if family in WEIGHTED else []) + features
-    spark = rows.sparkSession
-    held = rows.select(*cols).repartition(fit_partitions(rows, concurrent_fits)).persist()
+    return Pipeline(stages=stages).fit(held)
+
+
+def fit_model(train: DataFrame, family: str, params: dict, features: list[str], seed: int = 42) -> PipelineModel:
+    """Fit one family with ``params`` on rows holding ``label`` and the features."""
+    held = fit_input(train, features)
     try:
-        return Pipeline(stages=stages).fit(held)
+        return fit_held(held, family, params, features, seed)
     finally:
         held.unpersist()
 
@@ -183,14 +179,19 @@ def cross_validate(train: DataFrame, fit_sets: dict[int, DataFrame], folds_col:
 
     def score(job):
         fam, ci, f = job
-        model = fit_model(fit_sets[f], fam, candidates(fam)[ci], features, seed, concurrent_fits=parallelism)
+        model = fit_held(held_in[f], fam, candidates(fam)[ci], features, seed)
         held = class1_probability(model, held_out[f], "_p")
         r = held.agg(F.count_if((F.col(LABEL) == 1) & (F.col("_p") >= 0.5)).alias("tp"),
                      F.count_if(F.col(LABEL) == 1).alias("pos")).first()
         return job, (r["tp"] / r["pos"]) if r["pos"] else 0.0
 
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        results = dict(pool.map(score, jobs))
+    held_in = {f: fit_input(rows, features) for f, rows in fit_sets.items()}
+    try:
+        with ThreadPoolExecutor(max_workers=parallelism) as pool:
+            results = dict(pool.map(score, jobs))
+    finally:
+        for rows in held_in.values():
+            rows.unpersist()
     out = {}
     for fam in families:
         out[fam] = []
@@ -200,10 +201,12 @@ def cross_validate(train: DataFrame, fit_sets: dict[int, DataFrame], folds_col:
     return out
 
 
-def fit_many(fits: list[tuple[str, DataFrame, dict]], features: list[str], seed: int = 42,
+def fit_many(train: DataFrame, params: dict[str, dict], features: list[str], seed: int = 42,
              parallelism: int = 4) -> dict[str, PipelineModel]:
-    """Fit several (family, rows, params) concurrently; returns models by family."""
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        models = list(pool.map(lambda t: fit_model(t[1], t[0], t[2], features, seed,
-                                                   concurrent_fits=min(parallelism, len(fits))), fits))
-    return {fam: m for (fam, _, _), m in zip(fits, models)}
+    """Fit each family of ``params`` on the same rows, concurrently; returns models by family."""
+    held = fit_input(train, features)
+    try:
+        with ThreadPoolExecutor(max_workers=parallelism) as pool:
+            return dict(zip(params, pool.map(lambda f: fit_held(held, f, params[f], features, seed), params)))
+    finally:
+        held.unpersist()

@@ -174,19 +174,8 @@ def search_table(spark: SparkSession, tuned: dict) -> DataFrame:
     return spark.createDataFrame(rows, SEARCH_SCHEMA)
 
 
-def tune_hyperparameters(spark: SparkSession, data_dir: str, reuse: bool = True) -> DataFrame:
-    """Five-fold grid search per family ranked by mean class-1 recall.
-
-    The training stage runs the same seeded search and records it; with
-    ``reuse`` the record of the latest stage on the same data is returned
-    instead of fitting the 65 models again.
-    """
-    if reuse:
-        try:
-            entry = ModelRegistry(spark, store_dir(spark, "registry")).entry(trained_on=source_tag("survey", data_dir))
-            return spark.read.parquet(f"{entry['meta']['run_dir']}/search")
-        except (LookupError, KeyError, AnalysisException):
-            pass
+def tune_hyperparameters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five-fold grid search per family ranked by mean class-1 recall."""
     train_folds = _with_folds(model_rows(spark, data_dir))
     tuned, _ = tune_families(train_folds, FAMILIES)
     return search_table(spark, tuned)
@@ -220,9 +209,14 @@ def fingerprint(rows: DataFrame) -> str:
     return f"{r['n']}:{r['s']}"
 
 
+def stage_print(rows: DataFrame, key: str = KEY, oversample: bool = True, families: list[str] | None = None) -> str:
+    """What a training stage's outcome follows from: its rows and its settings."""
+    return fingerprint(rows.select(key, "label", "split", *FEATURES)) + f"|{oversample}|{','.join(families or FAMILIES)}"
+
+
 def run_training_stage(spark: SparkSession, rows: DataFrame, trained_on: str, oversample: bool = True,
                        registry_root: str | None = None, run_dir: str | None = None,
-                       families: list[str] | None = None, key: str = KEY, reuse: bool = True) -> DataFrame:
+                       families: list[str] | None = None, key: str = KEY, reuse: bool = False) -> DataFrame:
     """Tune, refit, test and compare the families; register the champion.
 
     ``rows`` holds ``response_id``-like keys, ``label``, the features and
@@ -235,7 +229,7 @@ def run_training_stage(spark: SparkSession, rows: DataFrame, trained_on: str, ov
     """
     families = families or FAMILIES
     reg = ModelRegistry(spark, registry_root or store_dir(spark, "registry"))
-    content_print = fingerprint(rows.select(key, "label", "split", *FEATURES)) + f"|{oversample}|{','.join(families)}"
+    content_print = stage_print(rows, key, oversample, families)
     if reuse:
         try:
             done = reg.entry(trained_on=trained_on)
@@ -259,7 +253,7 @@ def run_training_stage(spark: SparkSession, rows: DataFrame, trained_on: str, ov
     for family in families:
         scored = tuned[family]
         best[family] = scored[sorted(range(len(scored)), key=lambda i: (-scored[i][1], i))[0]][0]
-    models = training.fit_many([(f, fit_rows, best[f]) for f in families], FEATURES, SEED)
+    models = training.fit_many(fit_rows, best, FEATURES, SEED)
     elapsed = time.time() - started
     log.info("refitted the best candidates after %.1f s", elapsed)
     results = []
@@ -312,13 +306,16 @@ def train_and_select_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def champion(spark: SparkSession, data_dir: str, registry_root: str | None = None) -> dict:
-    """The registered champion trained on this data, training one if none exists."""
+    """The registered champion trained on these very rows, training one if none exists."""
     reg = ModelRegistry(spark, registry_root or store_dir(spark, "registry"))
     tag = source_tag("survey", data_dir)
+    rows = model_rows(spark, data_dir)
     try:
         entry = reg.entry(trained_on=tag)
     except LookupError:
-        run_training_stage(spark, model_rows(spark, data_dir), tag, registry_root=registry_root)
+        entry = None
+    if entry is None or entry["meta"].get("fingerprint") != stage_print(rows):
+        run_training_stage(spark, rows, tag, registry_root=registry_root)
         entry = reg.entry(trained_on=tag)
     entry["model"] = reg.load(entry)
     if entry.get("threshold") is None:

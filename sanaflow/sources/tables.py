@@ -24,12 +24,15 @@ def csv_sink(df: DataFrame, path: str) -> None:
     """Write ``df`` as a headed CSV folder, replacing the folder.
 
     Fields with commas, quotes or line breaks are quoted and escaped so they
-    read back unchanged; timestamps keep their microseconds.
+    read back unchanged, as does surrounding white space; timestamps keep
+    their microseconds.
     """
     (df.write.mode("overwrite")
        .option("header", True)
        .option("escape", '"')
        .option("quoteAll", False)
+       .option("ignoreLeadingWhiteSpace", False)
+       .option("ignoreTrailingWhiteSpace", False)
        .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
        .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
        .option("nullValue", "")
@@ -37,6 +40,11 @@ def csv_sink(df: DataFrame, path: str) -> None:
        .csv(path))
 
 
+# Stands for an empty unquoted field while reading, so that a null and an empty
+# string (quoted in the file) stay apart. It never appears in a file.
+NULL_MARK = "\u0000null"
+
+
 def csv_scan(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a headed CSV folder with an explicit schema.
 
@@ -50,7 +58,7 @@ def csv_scan(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
             .option("mode", "FAILFAST")
             .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
             .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
-            .option("nullValue", "")
+            .option("nullValue", NULL_MARK)
             .option("emptyValue", "")
             .option("enforceSchema", False)
             .schema(schema)

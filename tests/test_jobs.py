@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from sanaflow.operators import featurestore as fs, sampling
+from sanaflow.operators import featurestore as fs, sampling, training
 from sanaflow.operators.snapshots import SnapshotStore
 from sanaflow.plans import store, survey, train
 from sanaflow.schema import ENTITY_KEY, FEATURES
@@ -105,6 +105,18 @@ def test_streamed_metric_latest_equals_batch(spark, small):
     assert _bag(streamed) == _bag(batch)
 
 
+def test_streams_read_a_folder_of_part_files_and_resume_with_new_ones(spark, small, tmp_path):
+    samples = spark.read.parquet(os.path.join(small, "metric_samples.parquet"))
+    early, late = (samples.where(F.pmod(F.hash("sample_ts"), F.lit(2)) == i) for i in (0, 1))
+    folder, root = str(tmp_path / "metric_samples.parquet"), str(tmp_path / "root")
+    early.repartition(3).write.parquet(folder)
+    streaming.stream_metric_latest(spark, str(tmp_path), root)
+    late.repartition(2).write.mode("append").parquet(folder)
+    resumed = streaming.stream_metric_latest(spark, str(tmp_path), root)
+    whole = streaming.stream_metric_latest(spark, small, str(tmp_path / "whole"))
+    assert _bag(resumed) == _bag(whole) and whole.count() > 0
+
+
 def test_streamed_site_counts_equal_batch(spark, small):
     streamed = streaming.stream_validation_counts(spark, small, tempfile.mkdtemp(prefix="v-"))
     raw = survey.raw_survey(spark, small)
@@ -116,7 +128,8 @@ def test_streamed_site_counts_equal_batch(spark, small):
 def test_csv_round_trip_is_lossless(spark, tmp_path):
     # Made-up notes with commas, quotes, tabs, line breaks and non-ASCII text.
     rows = [(1, 'a, "quoted"\tnote\nsecond line é 中 🙂', dt.datetime(2025, 1, 1, 0, 0, 0, 123456), 1.5),
-            (2, None, dt.datetime(2025, 1, 2), None), (2, None, dt.datetime(2025, 1, 2), None)]
+            (2, None, dt.datetime(2025, 1, 2), None), (2, None, dt.datetime(2025, 1, 2), None),
+            (3, "  both sides\t ", None, 0.0), (4, "", None, 0.0), (5, " ", None, 0.0)]
     df = spark.createDataFrame(rows, "id long, notes string, ts timestamp_ntz, x double")
     from sanaflow.sources import csv_scan, csv_sink
     path = str(tmp_path / "csv")
@@ -197,3 +210,15 @@ def test_registered_model_reloads_and_scores_the_same(spark, small, tmp_path):
     assert sorted(a.collect()) == sorted(b.collect())
     with pytest.raises(LookupError):
         reg.entry("diabetes_unknown")
+
+
+def test_a_fit_depends_on_its_rows_alone(spark):
+    rows = spark.range(400).select((F.col("id") % 3 == 0).cast("int").alias("label"),
+                                   (F.hash("id") % 50).alias("a"), (F.col("id") % 7).alias("b"))
+    for family, settings in (("random_forest", {"max_depth": 3, "min_samples_leaf": 5, "n_estimators": 9}),
+                             ("boosted_trees", {"max_depth": 2, "learning_rate": 0.1, "n_estimators": 4})):
+        got = []
+        for parts in (1, 6):
+            model = training.fit_model(rows.repartition(parts), family, settings, ["a", "b"])
+            got.append(_bag(training.class1_probability(model, rows)))
+        assert got[0] == got[1]

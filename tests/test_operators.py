@@ -161,6 +161,14 @@ def test_pairwise_correlation_matches_numpy(spark):
     assert out[("a", "a")] == 1.0 and out[("c", "c")] is None and out[("a", "c")] is None
 
 
+def test_constant_columns_have_no_correlation_and_no_density(spark):
+    df = spark.createDataFrame([(27.3, float(i), 1.0) for i in range(100)], "a double, b double, y double")
+    for rows, b_b in ((df, 1.0), (df.limit(0), None)):
+        out = {(r["column_a"], r["column_b"]): r["correlation"] for r in profiling.pairwise_correlation(rows, ["a", "b"]).collect()}
+        assert out == {("a", "a"): None, ("a", "b"): None, ("b", "a"): None, ("b", "b"): b_b}
+    assert {r["column"] for r in profiling.class_density(df, ["a", "b"], "y", [1], 10).collect()} == {"b"}
+
+
 def test_proportional_quotas():
     assert ranking.proportional_quotas({0: 100, 1: 20}, 24) == {0: 20, 1: 4}
     assert ranking.proportional_quotas({0: 5, 1: 5}, 5) == {0: 3, 1: 2}
