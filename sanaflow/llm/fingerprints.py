@@ -39,10 +39,11 @@ def signatures(text: Column) -> Column:
     has itself as its only signature; a null or empty text has none.
     """
     text = F.coalesce(text, F.lit(""))
-    words = F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "))
-    chains = F.regexp_extract_all(words, F.lit(_chains()), F.lit(0))
-    chains = F.when(text == "", F.array().cast("array<string>")).when(F.size(chains) == 0, F.array(text)).otherwise(chains)
-    return F.array_sort(F.array_distinct(F.transform(chains, lambda c: F.hash(c))))
+    words = F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]++", " "))
+    found = F.regexp_extract_all(words, F.lit(_chains()), F.lit(0))
+    # As an argument of a function, the found chains are computed once for both uses.
+    chains = F.transform(F.array(found), lambda c: F.when((F.size(c) == 0) & (text != ""), F.array(text)).otherwise(c))[0]
+    return F.sort_array(F.array_distinct(F.transform(chains, lambda c: F.hash(c))))
 
 
 def fingerprint(signatures: Column) -> Column:
@@ -61,17 +62,22 @@ def likeness(a: Column, b: Column, least: float = LEAST_LIKENESS) -> Column:
             .otherwise(common / (shorter + longer - common)))
 
 
+def fingerprinted(docs: DataFrame) -> DataFrame:
+    """``doc_id, text, signatures`` of every row of ``docs(doc_id, text, ...)``; null texts count as empty."""
+    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), signatures(F.col("text")).alias("signatures"))
+
+
 def compare_versions(texts: DataFrame) -> DataFrame:
     """How a fingerprint holds when a text is edited, and how it tells the text from another.
 
-    Takes ``texts(doc_id, text, edited, other)`` and returns ``doc_id, n_chars,
-    edited_sha256, fingerprint, edited_fingerprint, near_edited, near_next``.
-    Null texts count as empty; more columns are ignored.
+    Takes ``texts(doc_id, text, signatures, edited, other_signatures)`` and
+    returns ``doc_id, n_chars, edited_sha256, fingerprint, edited_fingerprint,
+    near_edited, near_next``. Null texts count as empty; more columns are ignored.
     """
     marked = texts.select("doc_id", F.length(F.coalesce("text", F.lit(""))).cast("long").alias("n_chars"),
-                          F.sha2(F.coalesce("edited", F.lit("")), 256).alias("edited_sha256"),
-                          *[signatures(F.col(c)).alias(f"{c}_signatures") for c in ("text", "edited", "other")])
-    return marked.select("doc_id", "n_chars", "edited_sha256", fingerprint(F.col("text_signatures")).alias("fingerprint"),
+                          F.sha2(F.coalesce("edited", F.lit("")), 256).alias("edited_sha256"), "signatures",
+                          signatures(F.col("edited")).alias("edited_signatures"), "other_signatures")
+    return marked.select("doc_id", "n_chars", "edited_sha256", fingerprint(F.col("signatures")).alias("fingerprint"),
                          fingerprint(F.col("edited_signatures")).alias("edited_fingerprint"),
-                         likeness(F.col("text_signatures"), F.col("edited_signatures")).alias("near_edited"),
-                         likeness(F.col("text_signatures"), F.col("other_signatures")).alias("near_next"))
+                         likeness(F.col("signatures"), F.col("edited_signatures")).alias("near_edited"),
+                         likeness(F.col("signatures"), F.col("other_signatures")).alias("near_next"))

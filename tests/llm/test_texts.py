@@ -59,8 +59,9 @@ def test_personal_data(spark):
 def test_fingerprints(spark):
     text = "The quick fox and the lazy dog sat on a wall in the warm sun"
     rows = [(1, text, text.upper() + "!", "something else entirely"), (2, None, "", "x"), (3, "!!", "!!", None)]
-    got = {r.doc_id: r for r in fingerprints.compare_versions(
-        spark.createDataFrame(rows, "doc_id long, text string, edited string, other string")).collect()}
+    texts = spark.createDataFrame(rows, "doc_id long, text string, edited string, other string")
+    texts = texts.withColumns({"signatures": fingerprints.signatures(texts["text"]), "other_signatures": fingerprints.signatures(texts["other"])})
+    got = {r.doc_id: r for r in fingerprints.compare_versions(texts).collect()}
     assert got[1].fingerprint == got[1].edited_fingerprint and got[1].near_edited == 1 and got[1].near_next == 0
     assert (got[2].fingerprint, got[2].near_edited, got[2].near_next) == ("", 1, 0)
     assert got[3].near_edited == 1
