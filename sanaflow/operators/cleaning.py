@@ -135,10 +135,3 @@ def clean_table(df: DataFrame, column: str = "BMI", key: str | None = None,
     capped = cap_outliers(imputed, column, fences.lower, fences.upper, flag_column)
     cleaned = drop_columns(capped, LOW_INFORMATION if drop is None else drop)
     return cleaned, CleaningFit(column, median, fences.q1, fences.q3, fences.lower, fences.upper)
-
-
-def apply_cleaning(df: DataFrame, fit: CleaningFit, sentinel: float | None = BMI_SENTINEL) -> DataFrame:
-    """Clean new rows with previously fitted values (no refit)."""
-    out = coerce_missing(df, fit.column, sentinel)
-    out = impute(out, fit.column, fit.median)
-    return cap_outliers(out, fit.column, fit.lower, fit.upper)

@@ -9,6 +9,8 @@ key never reaches one task whole.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,10 +19,30 @@ from pyspark.sql import functions as F
 AS_OF_BUCKET_DAYS = 7
 
 
-def feature_view(df: DataFrame, key: str, ts: str, features: list[str], extra: list[str] | None = None,
-                 dtype: str = "float") -> DataFrame:
-    """Project a source to key, event time, optional extras and the typed features, in order."""
-    return df.select(key, ts, *(extra or []), *[F.col(c).cast(dtype).alias(c) for c in features])
+@dataclass(frozen=True)
+class FeatureView:
+    """Timestamped features of one kind of entity, and for how many days a row stays valid."""
+
+    rows: DataFrame
+    key: str
+    event_ts: str
+    written: str
+    features: list[str]
+    ttl_days: int | None = None
+    dtype: str = "float"
+
+    def typed(self) -> DataFrame:
+        """Key, times and the typed features in order."""
+        return self.rows.select(self.key, self.event_ts, self.written,
+                                *[F.col(c).cast(self.dtype).alias(c) for c in self.features])
+
+
+def historical_features(spine: DataFrame, spine_ts: str, views: list[FeatureView]) -> DataFrame:
+    """Add to every spine row the features of each view in turn, as they were at ``spine_ts``."""
+    for view in views:
+        spine = as_of_join(spine, view.typed(), view.key, spine_ts, view.event_ts, [view.written], view.features,
+                           ttl_days=view.ttl_days, matched_ts="_matched_ts").drop("_matched_ts")
+    return spine
 
 
 def _row_struct(order: list[str], values: list[str]) -> Column:
@@ -69,12 +91,13 @@ def as_of_join(spine: DataFrame, features: DataFrame, key: str, spine_ts: str, f
     feats = (features.where(F.col(key).isNotNull())
              .select(F.col(key).alias("_k"), _bucket(F.col(feature_ts), bucket_days).alias("_b"),
                      F.col(feature_ts).alias("_t"), fstruct.alias("_f")))
-    spine_rows = spine.select(F.col(key).alias("_k"), _bucket(F.col(spine_ts), bucket_days).alias("_b"),
+    # Rows without a key match nothing; they skip the windows, where they would all meet.
+    spine_rows = spine.where(F.col(key).isNotNull()).select(F.col(key).alias("_k"), _bucket(F.col(spine_ts), bucket_days).alias("_b"),
                               F.col(spine_ts).alias("_t"), F.struct(*spine_cols).alias("_s"))
 
     # Latest feature row of each (key, bucket), then the best of all earlier buckets.
     per_bucket = feats.groupBy("_k", "_b").agg(F.max("_f").alias("_f"))
-    wanted = spine_rows.where(F.col("_k").isNotNull()).select("_k", "_b").distinct()
+    wanted = spine_rows.select("_k", "_b").distinct()
     timeline = wanted.unionByName(per_bucket.select("_k", "_b")).distinct().join(per_bucket, ["_k", "_b"], "left")
     w_prev = Window.partitionBy("_k").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     carry = (timeline.select("_k", "_b", F.max("_f").over(w_prev).alias("_f"))
@@ -93,12 +116,14 @@ def as_of_join(spine: DataFrame, features: DataFrame, key: str, spine_ts: str, f
     matched = (union.withColumn("_m", F.max("_f").over(w_run))
                .where(F.col("_kind") == 1))
     m_ts = F.col(f"_m.{feature_ts}")
-    ok = F.col("_k").isNotNull() & F.col("_m").isNotNull()
+    ok = F.col("_m").isNotNull()
     if ttl_days is not None:
         ok = ok & (m_ts >= F.col("_t") - F.expr(f"INTERVAL {int(ttl_days)} DAYS"))
-    return matched.select(*[F.col(f"_s.{c}").alias(c) for c in spine_cols],
-                          F.when(ok, m_ts).alias(matched_ts),
-                          *[F.when(ok, F.col(f"_m.{c}")).alias(c) for c in values])
+    found = matched.select(*[F.col(f"_s.{c}").alias(c) for c in spine_cols],
+                           F.when(ok, m_ts).alias(matched_ts),
+                           *[F.when(ok, F.col(f"_m.{c}")).alias(c) for c in values])
+    nothing = [F.lit(None).cast(found.schema[c].dataType).alias(c) for c in (matched_ts, *values)]
+    return found.union(spine.where(F.col(key).isNull()).select(*spine_cols, *nothing))
 
 
 def materialize(history: DataFrame, key: str, ts: str, written: str, values: list[str], end,

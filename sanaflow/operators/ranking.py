@@ -14,7 +14,6 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sanaflow.operators.joins import bounded_broadcast
 
 # Rows per range bucket aimed at by the two-level ranking.
 ROWS_PER_BUCKET = 1_000_000
@@ -72,7 +71,7 @@ def prefix_sums(df: DataFrame, group_cols: list[str], order_cols: list[str], val
     # One row per group and bucket: small, so its window is cheap.
     offsets = totals.select(*keys, *[F.coalesce(F.sum(f"_t_{v}").over(w_bucket), F.lit(0)).alias(f"_o_{v}")
                                      for v in values])
-    data = data.join(bounded_broadcast(offsets), keys)
+    data = data.join(offsets, keys)
     w_row = Window.partitionBy(*keys).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
     out = data.select(*df.columns, *[
         (F.col(f"_o_{v}") + F.coalesce(F.sum(v).over(w_row), F.lit(0))).alias(o) for v, o in values.items()])

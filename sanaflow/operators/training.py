@@ -83,7 +83,7 @@ def _estimator(family: str, params: dict, weight_sum: float, seed: int):
         return GBTClassifier(maxIter=int(p["n_estimators"]), maxDepth=int(p["max_depth"]),
                              stepSize=float(p["learning_rate"]), subsamplingRate=float(p["subsample"]),
                              featureSubsetStrategy=str(p["colsample_bytree"]), seed=seed,
-                             maxMemoryInMB=TREE_MEMORY_MB, cacheNodeIds=True, **common)
+                             maxMemoryInMB=TREE_MEMORY_MB, **common)
     raise ValueError(f"unknown model family {family}")
 
 
@@ -158,13 +158,14 @@ def fold_fit_sets(train: DataFrame, folds_col: str, k: int, key: str, features:
 
     Oversampling for fitting uses the approximate neighbour search, the one
     that scales with the minority class."""
-    sets = {}
-    for f in range(k):
+    def fold_set(f: int) -> DataFrame:
         fit_rows = train.where(F.col(folds_col) != f)
         if oversample:
             fit_rows = smote(fit_rows, LABEL, key, features, seed=seed, exact=False)
-        sets[f] = cut_lineage(fit_rows.select(LABEL, *features))
-    return sets
+        return cut_lineage(fit_rows.select(LABEL, *features))
+
+    with ThreadPoolExecutor(max_workers=k) as pool:
+        return dict(enumerate(pool.map(fold_set, range(k))))
 
 
 def cross_validate(train: DataFrame, fit_sets: dict[int, DataFrame], folds_col: str, families: list[str],
@@ -175,7 +176,8 @@ def cross_validate(train: DataFrame, fit_sets: dict[int, DataFrame], folds_col:
     each is a distributed Spark job over its fold's fitting rows.
     """
     held_out = {f: cut_lineage(train.where(F.col(folds_col) == f).select(LABEL, *features)) for f in fit_sets}
-    jobs = [(fam, ci, f) for fam in families for ci in range(len(candidates(fam))) for f in fit_sets]
+    slowest_first = sorted(families, key=lambda fam: -FIXED_PARAMS[fam].get("n_estimators", 0))
+    jobs = [(fam, ci, f) for fam in slowest_first for ci in range(len(candidates(fam))) for f in fit_sets]
 
     def score(job):
         fam, ci, f = job

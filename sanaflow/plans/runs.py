@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from sanaflow.functions import at_risk
 from sanaflow.operators import evaluation as ev
-from sanaflow.operators.joins import bounded_broadcast
+from sanaflow.plans.monitoring import append_samples
 from sanaflow.schema import FAMILIES, PREDICTION_LABELS
-from sanaflow.session import store_dir
 from sanaflow.sources import read_table
 
 RUN_KEYS = ["run_id", "split"]
@@ -22,13 +21,10 @@ def runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scored_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scored rows with the binary truth ``y`` and the run's cut applied (``pred``).
-
-    The run registry is joined by broadcast after its size is checked.
-    """
+    """Scored rows with the binary truth ``y`` and the run's cut applied (``pred``)."""
     scores = read_table(spark, data_dir, "model_scores")
     reg = runs(spark, data_dir).select("run_id", "threshold", "model_name", "family")
-    rows = scores.join(bounded_broadcast(reg), "run_id")
+    rows = scores.join(reg, "run_id")
     return rows.withColumns({
         "y": at_risk("label"),
         "pred": (F.col("probability") >= F.col("threshold")).cast("int"),
@@ -161,7 +157,7 @@ def model_assessment(spark: SparkSession, data_dir: str) -> DataFrame:
            .select("run_id", "model_name", te["accuracy"].alias("test_accuracy"),
                    te["recall_1"].alias("test_recall_class_1"), (tr["accuracy"] - te["accuracy"]).alias("gap"),
                    base_acc.alias("baseline_accuracy"), base_rec.alias("baseline_recall_class_1"))
-           .join(bounded_broadcast(reg), "run_id")
+           .join(reg, "run_id")
            .join(auc, "run_id", "left"))
     return out.select("run_id", "model_name", "params", "training_time_seconds", "test_accuracy",
                       "test_recall_class_1", "test_auc", "gap", "baseline_accuracy", "baseline_recall_class_1",
@@ -214,20 +210,6 @@ def latest_model_version(spark: SparkSession, data_dir: str) -> DataFrame:
     return best.select("model_name", "b.*")
 
 
-def resolve_model_version(spark: SparkSession, data_dir: str, model_name: str, version: str = "latest") -> dict:
-    """Registry entry of ``model_name`` at ``version`` ('latest' = highest number).
-
-    Asking for a name without registered versions is an error.
-    """
-    reg = runs(spark, data_dir).where((F.col("model_name") == model_name) & F.col("model_version").isNotNull())
-    if version != "latest":
-        reg = reg.where(F.col("model_version").try_cast("long") == int(version))
-    row = reg.orderBy(F.col("model_version").try_cast("long").desc()).limit(1).collect()
-    if not row:
-        raise LookupError(f"model {model_name} has no registered version {version}")
-    return row[0].asDict()
-
-
 def run_test_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Long table (run_id, job, labels, metric, value) of each run's test metrics."""
     rows = scored_rows(spark, data_dir).where(F.col("split") == "test")
@@ -252,12 +234,10 @@ def run_test_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
         "run_id", F.lit("diabetes_train").alias("job"), labels.alias("labels"), "metric", "value")
 
 
-def publish_run_metrics(spark: SparkSession, data_dir: str, metric_table: str | None = None) -> DataFrame:
-    """Append each run's test metrics to the metric table and return the appended rows."""
+def publish_run_metrics(spark: SparkSession, data_dir: str, metrics_dir: str | None = None) -> DataFrame:
+    """Append each run's test metrics to the published metric samples and return the appended rows."""
     out = run_test_metrics(spark, data_dir)
-    stamped = out.withColumn("sample_ts", F.localtimestamp())
-    path = metric_table or store_dir(spark, "run_metrics")
-    stamped.write.mode("append").parquet(path)
+    append_samples(out, "batch", metrics_dir)
     return out
 
 

@@ -27,6 +27,11 @@ def history(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, HISTORY)
 
 
+def patient_view(spark: SparkSession, data_dir: str) -> fs.FeatureView:
+    """The survey features of each patient."""
+    return fs.FeatureView(history(spark, data_dir), ENTITY_KEY, EVENT_TS, WRITTEN, FEATURES, FEATURE_TTL_DAYS)
+
+
 def current_snapshot(hist: DataFrame) -> DataFrame:
     """Latest row per patient over the whole history (greatest event time, then write time)."""
     return fs.latest_per_key(hist, ENTITY_KEY, ORDER, FEATURES)
@@ -57,8 +62,7 @@ def training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     spine = (read_table(spark, data_dir, "diagnoses")
              .select("diagnosis_id", ENTITY_KEY, F.col("diagnosed_at").alias(EVENT_TS),
                      F.col(LABEL).cast("int").alias(LABEL)))
-    joined = fs.as_of_join(spine, history(spark, data_dir), ENTITY_KEY, EVENT_TS, EVENT_TS,
-                           [WRITTEN], FEATURES, ttl_days=FEATURE_TTL_DAYS, matched_ts="_feature_ts")
+    joined = fs.historical_features(spine, EVENT_TS, [patient_view(spark, data_dir)])
     return joined.select("diagnosis_id", ENTITY_KEY, EVENT_TS, *FEATURES, LABEL)
 
 

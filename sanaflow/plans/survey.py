@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sanaflow.functions import at_risk, nan_to_null
@@ -226,37 +228,50 @@ def approx_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
                                       [0.01, 0.25, 0.5, 0.75, 0.99], 0.001)
 
 
+def _section(name: str, df: DataFrame, item: Column, statistics: dict[str, Column] | None = None,
+             statistic: Column | None = None, value: str | None = None) -> DataFrame:
+    """Rows of the exploratory report: one per row of ``df``, or one per statistic of each row."""
+    if statistics is None:
+        rows = df.select(item.cast("string").alias("item"), statistic.cast("string").alias("statistic"),
+                         F.col(value).cast("double").alias("value"))
+    else:
+        rows = df.select(item.cast("string").alias("item"), F.inline(F.array(*[
+            F.struct(F.lit(k).alias("statistic"), v.cast("double").alias("value")) for k, v in statistics.items()])))
+    return rows.select(F.lit(name).alias("section"), "item", "statistic", "value")
+
+
 def survey_eda_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exploratory report as one long table of (section, item, statistic, value).
 
-    It gathers shape and nulls, distributions, class rates, correlations with
-    the label and outlier fences, so one scan-backed table feeds a report page.
+    It gathers shape, column types and nulls, value counts, histograms and
+    densities, diabetes rates, correlations and outliers, for a report page to
+    draw. A column's type stands in the statistic's name (``type double``).
     """
     raw = raw_survey(spark, data_dir)
+    profile = profiling.table_profile(raw)
+    rates = profiling.conditional_rates(raw, RISK_FLAGS, LABEL, 2.0)
+    fences = profiling.outlier_report(raw, ["BMI", "Age", "MentHlth", "PhysHlth"])
+    ranges = profiling.min_and_quantile(raw, CONTINUOUS, 0.99)
+    density = profiling.class_density(raw, CONTINUOUS, LABEL, [0, 1, 2], 200)
+    columns = lambda *names: {n: F.col(n) for n in names}
     parts = [
-        profiling.table_profile(raw).select(
-            F.lit("profile").alias("section"), "column",
-            F.lit("null_count").alias("statistic"), F.col("null_count").cast("double").alias("value")),
-        profiling.value_frequencies(raw, [LABEL]).select(
-            F.lit("class_balance").alias("section"), F.col("value").cast("string").alias("column"),
-            F.lit("count").alias("statistic"), F.col("count").cast("double").alias("value")),
-        profiling.conditional_rates(raw, RISK_FLAGS, LABEL, 2.0).select(
-            F.lit("conditional_rate").alias("section"), F.col("feature").alias("column"),
-            F.lit("yes_rate").alias("statistic"), F.col("yes_rate").alias("value")),
-        profiling.target_correlations(raw, SURVEY_ANSWERS, LABEL).select(
-            F.lit("label_correlation").alias("section"), "column",
-            F.lit("correlation").alias("statistic"), F.col("correlation").alias("value")),
-        profiling.outlier_report(raw, ["BMI", "Age", "MentHlth", "PhysHlth"]).select(
-            F.lit("outliers").alias("section"), "column",
-            F.lit("outliers").alias("statistic"), F.col("outliers").cast("double").alias("value")),
-        profiling.min_and_quantile(raw, CONTINUOUS, 0.99).select(
-            F.lit("plot_range").alias("section"), "column",
-            F.lit("p99").alias("statistic"), F.col("p99").alias("value")),
+        _section("shape", profile.agg(F.max("row_count").alias("rows"), F.count(F.lit(1)).alias("columns")),
+                 F.lit("survey_responses"), columns("rows", "columns")),
+        _section("type", profile, F.col("column"), statistic=F.concat(F.lit("type "), "data_type"), value="position"),
+        _section("nulls", profile, F.col("column"), columns("null_count")),
+        _section("value_count", profiling.value_frequencies(raw, SURVEY_ANSWERS), F.col("column"),
+                 statistic=F.col("value"), value="count"),
+        _section("histogram", profiling.histogram(raw, CONTINUOUS, 30), F.col("column"),
+                 statistic=F.col("lower"), value="count"),
+        _section("density", density, F.concat_ws(" class ", "column", F.col("class").cast("string")),
+                 statistic=F.col("x"), value="density"),
+        _section("conditional_rate", rates, F.col("feature"), columns("yes_rate", "no_rate")),
+        _section("correlation", profiling.pairwise_correlation(raw, SURVEY_ANSWERS), F.col("column_a"),
+                 statistic=F.col("column_b"), value="correlation"),
+        _section("outliers", fences, F.col("column"), columns("q1", "q3", "lower", "upper", "outliers")),
+        _section("plot_range", ranges, F.col("column"), columns("min_value", "p99")),
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.withColumnRenamed("column", "item")
+    return reduce(DataFrame.unionByName, parts)
 
 
 # ------------------------------------------------------ reference SQL (DuckDB)

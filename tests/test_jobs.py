@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from sanaflow.operators import featurestore as fs, sampling, training
 from sanaflow.operators.snapshots import SnapshotStore
-from sanaflow.plans import store, survey, train
+from sanaflow.plans import monitoring, runs, scoring, store, survey, train
 from sanaflow.schema import ENTITY_KEY, FEATURES
 from sanaflow.streaming import jobs as streaming
 
@@ -222,3 +222,62 @@ def test_a_fit_depends_on_its_rows_alone(spark):
             model = training.fit_model(rows.repartition(parts), family, settings, ["a", "b"])
             got.append(_bag(training.class1_probability(model, rows)))
         assert got[0] == got[1]
+
+
+def test_published_metrics_feed_the_dashboard_queries(spark, small, tmp_path):
+    folder = str(tmp_path)
+    published = runs.publish_run_metrics(spark, small, folder)
+    predictions = spark.createDataFrame([(1,), (0,), (None,)], "prediction int")
+    scoring.publish_scoring_metrics(predictions, 12.5, {"model_name": "diabetes_tree"}, folder)
+    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    latest = monitoring.latest_metric_values(spark, folder, as_of=now + dt.timedelta(hours=1)).collect()
+    assert {r["metric"] for r in latest} == {"job_duration_seconds", "job_last_success_timestamp"}
+    assert {r["labels_text"] for r in latest} == {"model=diabetes_tree,stage=score"}
+    day = dt.timedelta(days=1)
+    rows = monitoring.metric_series(spark, folder, "infer_rows", now - day, now + day).collect()
+    assert [r["value"] for r in rows] == [2.0]
+    accuracy = monitoring.metric_series(spark, folder, "test_accuracy", now - day, now + day, 2 * day)
+    assert accuracy.count() == published.where("metric = 'test_accuracy'").count() > 0
+
+
+def test_exploratory_report_has_every_section_once(spark, small):
+    rows = survey.survey_eda_report(spark, small).collect()
+    keys = [(r["section"], r["item"], r["statistic"]) for r in rows]
+    assert len(set(keys)) == len(keys)
+    assert {k[0] for k in keys} == {"shape", "type", "nulls", "value_count", "histogram", "density", "conditional_rate",
+                                    "correlation", "outliers", "plot_range"}
+    values = dict(zip(keys, (r["value"] for r in rows)))
+    raw = survey.raw_survey(spark, small)
+    assert values["shape", "survey_responses", "rows"] == raw.count()
+    assert values["correlation", "BMI", "BMI"] == 1
+    answered = raw.where("BMI is not null and not isnan(BMI)").count()
+    assert sum(v for (section, item, _), v in values.items() if section == "histogram" and item == "BMI") == answered
+
+
+def test_views_are_joined_in_turn_and_rows_without_a_key_stay(spark):
+    day = dt.datetime(2026, 1, 1)
+    at = lambda n: day + dt.timedelta(days=n)
+    first = spark.createDataFrame([(1, at(0), at(0), 1.0), (1, at(5), at(5), 2.0), (None, at(0), at(0), 9.0)],
+                                  "id long, t timestamp_ntz, w timestamp_ntz, a double")
+    second = spark.createDataFrame([(1, at(1), at(1), 7.0), (2, at(1), at(1), 8.0)],
+                                   "id long, t timestamp_ntz, w timestamp_ntz, b double")
+    spine = spark.createDataFrame([(1, at(3), "x"), (1, at(40), "y"), (2, at(0), "z"), (None, at(9), "n")],
+                                  "id long, asked timestamp_ntz, name string")
+    views = [fs.FeatureView(first, "id", "t", "w", ["a"]), fs.FeatureView(second, "id", "t", "w", ["b"], ttl_days=30)]
+    got = {r["name"]: (r["a"], r["b"]) for r in fs.historical_features(spine, "asked", views).collect()}
+    assert got == {"x": (1.0, 7.0), "y": (2.0, None), "z": (None, None), "n": (None, None)}
+
+
+def test_cross_validation_scores_every_candidate(spark):
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(600, 2))
+    data = [(i, int(a > 0.8), float(a), float(b), i % 3) for i, (a, b) in enumerate(x)]
+    rows = spark.createDataFrame(data, "rid long, label int, a double, b double, fold int")
+    sets = training.fold_fit_sets(rows, "fold", 3, "rid", ["a", "b"], oversample=True)
+    for fold, fit_rows in sets.items():
+        zeros = sum(1 for d in data if d[4] != fold and d[1] == 0)
+        assert fit_rows.where("label = 0").count() == zeros
+        assert fit_rows.where("label = 1").count() == zeros // 2
+    scored = training.cross_validate(rows, sets, "fold", ["decision_tree"], ["a", "b"])["decision_tree"]
+    assert [p for p, _ in scored] == training.candidates("decision_tree")
+    assert all(recall > 0.9 for _, recall in scored)
