@@ -108,7 +108,13 @@ class ToxicityModel:
 
 
 def _weights(counts: DataFrame) -> DataFrame:
-    """``expression, weight, surprise`` of what is not left to the shared counts."""
+    """``expression, weight, surprise`` of what is not left to the shared counts.
+
+    Those are the expressions of either class whose ratio of frequencies is beyond
+    what subjects explain, and whose counts are beyond chance. The surprise is the
+    root of a likelihood ratio, in standard deviations; it has no upper limit,
+    however common toxic texts are.
+    """
     def independent(n: str) -> Column:  # occurrences, as far as their contexts tell them apart
         kinds = F.bit_count(f"{n}_contexts")
         return F.when(kinds < 48, F.least(F.col(n), -64 * F.log(1 - kinds / 64))).otherwise(F.col(n))
@@ -119,11 +125,16 @@ def _weights(counts: DataFrame) -> DataFrame:
     total = counts.agg(F.sum("toxic"), F.sum("ordinary"), *discounted, F.sum("seen")).first()
     if not total[0] or not total[1]:
         return counts.select("expression", F.lit(0.0).alias("weight"), F.lit(0.0).alias("surprise")).limit(0)
-    share = total[0] / (total[0] + total[1])
     both = F.col("toxic") + F.col("ordinary")
-    surprise = F.abs(F.col("toxic") - both * share) / F.sqrt(both * share * (1 - share) + (VARIATION * both * share) ** 2 + 0.25)
+    odds = total[0] / total[1]
+    ratio = F.log((F.col("toxic") + 0.5) / (F.col("ordinary") + 0.5)) - math.log(odds)
+    # Toxic occurrences to expect if the word has no class, but a subject that favours the class it leans to.
+    expected = both / (1 + F.when(ratio > 0, 1 / (1 + VARIATION)).otherwise(1 + VARIATION) / odds)
+    part = lambda n, e: F.when(n > 0, n * F.log(n / e)).otherwise(0.0)
+    surprise = F.sqrt(2 * F.greatest(part(F.col("toxic"), expected) + part(F.col("ordinary"), both - expected), F.lit(0.0)))
     p = lambda n, k: F.greatest(F.col(n) - DISCOUNT, F.lit(0.0)) / total[k] + total[k + 2] / total[k] * F.col("seen") / total[4]
-    return counts.where((F.col("seen") >= LEAST_CONTEXTS) & (surprise > CHANCE)).select(
+    return counts.where((F.col("seen") >= LEAST_CONTEXTS) & (surprise > CHANCE)
+                        & (F.abs(ratio) > CHANCE * math.log(1 + VARIATION))).select(
         "expression", F.log(p("toxic", 0) / p("ordinary", 1)).alias("weight"), surprise.alias("surprise"))
 
 

@@ -107,3 +107,15 @@ def test_classifiers(spark):
     one_class = labelled(docs, labels.where("quality = 1"), "quality", 200)
     assert quality.fit(one_class) is None and quality.score_quality(docs, None).where("score <> 0.5").count() == 0
     assert toxicity.score_toxicity(docs, toxicity.fit(one_class.limit(0))).count() == 301
+
+
+def test_toxicity_with_balanced_classes(spark):
+    """Made-up insults mark one half of the texts, made-up courtesies the other."""
+    def text(i):
+        words = [f"w{(i * 31 + k * k) % 400}" for k in range(40)]
+        words[i % 40] = words[i * 7 % 40] = f"{'grumpf' if i % 2 else 'plimsy'}{i // 2 % 5}"
+        return " ".join(words)
+
+    model = toxicity.fit(spark.createDataFrame([(i, text(i), float(i % 2)) for i in range(1200)], "doc_id long, text string, label double"))
+    assert model.weights.min() < 0 < model.weights.max()
+    assert ((model.score([text(i) for i in range(2000, 2100)]) >= 0.5) == [i % 2 == 1 for i in range(100)]).all()
