@@ -1,17 +1,19 @@
 """Toxicity from two language models, one of toxic and one of ordinary text.
 
-Both are Kneser-Ney models over words. A class gives an expression its own
+Both are Kneser-Ney models over pairs of words. A class gives an expression its own
 discounted frequency plus a share of a backoff distribution that both classes
 have in common. What counts is in how many different contexts an expression
 occurs, not how often, so a text with a thousand copies weighs like one. A
-context is the word before, reduced to one of 64 kinds.
-
-A word that is too rare to say anything falls back to its first letters, and
-those, if rare too, to the shared counts. So does an expression whose frequency
-differs between the classes by no more than chance. Under the shared counts
-both classes are equally likely and cancel: a score needs the weights of the
-other expressions only, and that table has a bounded size. A text's score
-compares its two log-likelihoods, normalised by its length.
+context is the word before, for a pair the words on both sides, reduced to one
+of 64 kinds.
+
+A pair that is too rare to say anything falls back to its second word alone,
+that to its first letters, and those, if rare too, to the shared counts. So does
+an expression whose frequency differs between the classes by no more than
+chance. Under the shared counts both classes are equally likely and cancel: a
+score needs the weights of the other expressions only, and that table has a
+bounded size. A text's score compares its two log-likelihoods, normalised by its
+length.
 """
 
 from __future__ import annotations
@@ -28,7 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sanaflow.llm.common import stored
-from sanaflow.llm.hashing import chunks, hashes_of
+from sanaflow.llm.hashing import chunks, hashes_of, mix, window_hashes
 from sanaflow.llm.labels import fold, labelled
 from sanaflow.sources.tables import read_table
 
@@ -58,6 +60,12 @@ def expressions(words: list[bytes]) -> Iterator[np.ndarray]:
         yield hashes_of([w[:size] + b"-" for w in words]).view(np.int64)
 
 
+def pairs(keys: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each pair of neighbouring words of one text ends, and its hash."""
+    ends = np.delete(np.arange(len(keys)), starts[:-1][np.diff(starts) > 0])
+    return ends, window_hashes(keys.view(np.uint64), ends - 1, 2).view(np.int64)
+
+
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Count the expressions of both classes, with a bit for each kind of context."""
     for batch in chunks(batches):
@@ -65,19 +73,26 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not words:
             continue
         toxic = np.repeat(batch["label"].to_numpy() == 1, np.diff(starts))
-        context = None
-        for keys in expressions(words):
-            if context is None:
-                before = np.append(0, keys[:-1])
-                before[starts[:-1][np.diff(starts) > 0]] = 0
+        firsts = starts[:-1][np.diff(starts) > 0]
+        for level, keys in enumerate(expressions(words)):
+            if level == 0:
+                before, after = np.append(0, keys[:-1]), np.append(keys[1:], 0)
+                before[firsts] = after[firsts[1:] - 1] = 0
                 context = np.left_shift(1, before & 63)
-            order = np.argsort(keys, kind="stable")
-            first = np.flatnonzero(np.append(True, np.diff(keys[order]) != 0))
-            sums = {"expression": keys[order][first]}
-            for name, own in (("toxic", toxic[order]), ("ordinary", ~toxic[order])):
-                sums[name] = np.add.reduceat(own.astype(np.int64), first)
-                sums[f"{name}_contexts"] = np.bitwise_or.reduceat(np.where(own, context[order], 0), first)
-            yield pa.RecordBatch.from_pydict(sums)
+                ends, joined = pairs(keys, starts)
+                around = mix(before[ends - 1].view(np.uint64) ^ mix(after[ends].view(np.uint64))).view(np.int64)
+                yield _summed(joined, toxic[ends], np.left_shift(1, around & 63), True)
+            yield _summed(keys, toxic, context, False)
+
+
+def _summed(keys: np.ndarray, toxic: np.ndarray, context: np.ndarray, pair: bool) -> pa.RecordBatch:
+    order = np.argsort(keys, kind="stable")
+    first = np.flatnonzero(np.diff(keys[order], prepend=~keys[order[:1]]) != 0)
+    sums = {"pair": np.full(len(first), pair), "expression": keys[order][first]}
+    for name, own in (("toxic", toxic[order]), ("ordinary", ~toxic[order])):
+        sums[name] = np.add.reduceat(own.astype(np.int64), first) if len(first) else first
+        sums[f"{name}_contexts"] = np.bitwise_or.reduceat(np.where(own, context[order], 0), first) if len(first) else first
+    return pa.RecordBatch.from_pydict(sums)
 
 
 @dataclass
@@ -95,14 +110,25 @@ class ToxicityModel:
         """
         words, starts = words_of(texts)
         value, open_ = np.zeros(len(words)), np.ones(len(words), bool)
-        for keys in expressions(words) if len(self.keys) else ():
-            at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-            known = open_ & (self.keys[at] == keys)
+        ends = joined = np.zeros(0, np.int64)
+        for level, keys in enumerate(expressions(words) if len(self.keys) and words else ()):
+            if level == 0:
+                ends, joined = pairs(keys, starts)
+            at, known = self._find(keys)
+            known &= open_
             value[known] = self.weights[at[known]]
             open_ &= ~known
+        if len(ends):  # a word after another: what the pair says beyond the word before
+            at, known = self._find(joined)
+            alone = value.copy()
+            value[ends[known]] = self.weights[at[known]] - alone[ends[known] - 1]
         total = np.append(0.0, np.cumsum(value))
         return (total[starts[1:]] - total[starts[:-1]]) / np.sqrt(np.maximum(np.diff(starts), 1))
 
+    def _find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return at, self.keys[at] == keys
+
     def score(self, texts: list[str]) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(self.slope * self.difference(texts) + self.offset, -500, 500)))
 
@@ -147,10 +173,10 @@ def fit(examples: DataFrame) -> ToxicityModel:
     """
     part = F.pmod(F.xxhash64("doc_id", F.lit("calibration")), F.lit(5))
     numbers = ("toxic", "ordinary")
-    counted = examples.where(part > 0).mapInArrow(_counted, "expression long, " + ", ".join(f"{n} long, {n}_contexts long" for n in numbers))
-    counts = stored(counted.groupBy("expression").agg(
+    counted = examples.where(part > 0).mapInArrow(_counted, "pair boolean, expression long, " + ", ".join(f"{n} long, {n}_contexts long" for n in numbers))
+    counts = stored(counted.groupBy("pair", "expression").agg(
         *[f(c).alias(c) for n in numbers for f, c in ((F.sum, n), (F.bit_or, f"{n}_contexts"))]), "expression_counts")
-    weights = _weights(counts).orderBy(F.desc("surprise"), "expression").limit(MOST_WEIGHTS).toPandas().sort_values("expression")
+    weights = _weights(counts.where("pair")).union(_weights(counts.where("not pair"))).orderBy(F.desc("surprise"), "expression").limit(MOST_WEIGHTS).toPandas().sort_values("expression")
     model = ToxicityModel(weights["expression"].to_numpy(), weights["weight"].to_numpy())
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

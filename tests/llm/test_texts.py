@@ -119,3 +119,15 @@ def test_toxicity_with_balanced_classes(spark):
     model = toxicity.fit(spark.createDataFrame([(i, text(i), float(i % 2)) for i in range(1200)], "doc_id long, text string, label double"))
     assert model.weights.min() < 0 < model.weights.max()
     assert ((model.score([text(i) for i in range(2000, 2100)]) >= 0.5) == [i % 2 == 1 for i in range(100)]).all()
+
+
+def test_toxic_phrase_of_ordinary_words(spark):
+    """In the made-up toxic texts two ordinary words stand side by side, in the others apart."""
+    def text(i):
+        words = [f"w{(i * 31 + k * k) % 401}" for k in range(40)]
+        at = i * 7 % 30
+        words[at], words[at + (1 if i % 2 else 5)] = "go", "home"
+        return " ".join(words)
+
+    model = toxicity.fit(spark.createDataFrame([(i, text(i), float(i % 2)) for i in range(1200)], "doc_id long, text string, label double"))
+    assert ((model.score([text(i) for i in range(2000, 2100)]) >= 0.5) == [i % 2 == 1 for i in range(100)]).all()
