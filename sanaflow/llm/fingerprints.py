@@ -2,10 +2,12 @@
 
 Very common words are spread over any prose and rare in menus, lists and other
 clutter. Each one is an anchor: it forms a signature with the up to two
-content words that follow it. The start of a text is an anchor too, so that
-short texts without common words have a fingerprint. A fingerprint is the set
-of a text's signatures; two are compared by Jaccard similarity, and sets of too
-different a length are told apart without looking at their members.
+content words that follow it. The start of a text is an anchor too, and so is
+every place where four content words have passed since the last signature. Thus
+each part of a list, or of prose in another language, adds to the fingerprint.
+A fingerprint is the set of a text's signatures; two are compared by Jaccard
+similarity, and sets of too different a length are told apart without looking at
+their members.
 
 All of it is built from Spark's own functions.
 """
@@ -23,13 +25,15 @@ ANCHORS = (
     "el los las y en que del por con para no se su"
 )
 CHAIN = 2
+GAP = 4  # content words that may pass without a signature
 LEAST_LIKENESS = 0.02
 
 
 def _chains() -> str:
     anchor = f"(?:{'|'.join(dict.fromkeys(ANCHORS.split()))})"
     content = f"(?!{anchor}(?: |$))[^ ]++"
-    return f"(?:^|(?<![^ ]){anchor} ){content}(?: {content}){{0,{CHAIN - 1}}}+"
+    start = f"(?:^|(?<![^ ])(?={anchor} )|\\G(?: {content}){{{GAP}}} )"
+    return f"{start}((?:{anchor} )?+{content}(?: {content}){{0,{CHAIN - 1}}}+)"
 
 
 def signatures(text: Column) -> Column:
@@ -40,7 +44,7 @@ def signatures(text: Column) -> Column:
     """
     text = F.coalesce(text, F.lit(""))
     words = F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]++", " "))
-    found = F.regexp_extract_all(words, F.lit(_chains()), F.lit(0))
+    found = F.regexp_extract_all(words, F.lit(_chains()), F.lit(1))
     # As an argument of a function, the found chains are computed once for both uses.
     chains = F.transform(F.array(found), lambda c: F.when((F.size(c) == 0) & (text != ""), F.array(text)).otherwise(c))[0]
     return F.sort_array(F.array_distinct(F.transform(chains, lambda c: F.hash(c))))

@@ -67,6 +67,17 @@ def test_fingerprints(spark):
     assert got[3].near_edited == 1
 
 
+def test_fingerprints_without_common_words(spark):
+    """Every part of a list counts."""
+    items = [f"item{i}" for i in range(60)]
+    texts = [items, items[:30], items[:30] + items[:29:-1], items[:40] + ["the"] + items[40:]]
+    rows = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    whole, half, turned, marked = (set(r.signatures) for r in fingerprints.fingerprinted(rows).orderBy("doc_id").collect())
+    assert (len(whole), len(half)) == (10, 5)
+    assert half < whole and half < turned and whole & turned == half
+    assert len(whole & marked) == 7
+
+
 def test_best_fit():
     assert packing.best_fit([6, 5, 4, 3, 2], [0, 1, 0, 2, 3], [-1] * 5, 10) == [0, 1, 1, 0, 2]
     assert packing.best_fit([5, 5, 5], [-1] * 3, [0, 0, -1], 10) == [0, 1, 0]
