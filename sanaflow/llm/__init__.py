@@ -13,4 +13,7 @@ it to the ``documents`` table of a data folder:
 * ``similarity``: near-duplicate join by MinHash banding
 * ``personal_data``: validated spans of personal data
 * ``quality``: a boosted-tree classifier over document statistics
+* ``decontamination``: removal of benchmark passages
+* ``vector_codes``: embeddings as short codes from fitted codebooks
+* ``manifest``: a Merkle tree that shows which documents have changed
 """
