@@ -34,15 +34,18 @@ def words(text: Column) -> Column:
 
 
 def windows(texts: DataFrame, lengths: Column) -> DataFrame:
-    """Add ``start`` (from 1), ``length``, ``window`` and ``hash`` for each run of words of the given lengths.
+    """Add ``start`` (from 1), ``length`` and ``hash`` for each run of words of the given lengths.
 
     ``texts`` holds an array ``words``; ``lengths`` is an array of whole numbers.
     """
     last = F.size("words") - F.col("length") + 1
     runs = (texts.withColumn("length", F.explode(lengths))
             .withColumn("start", F.explode(F.when(last > 0, F.sequence(F.lit(1), last)))))
-    window = F.slice("words", F.col("start"), F.col("length"))
-    return runs.withColumns({"window": F.array_join(window, " "), "hash": F.xxhash64(window)})
+    return runs.withColumn("hash", F.xxhash64(F.slice("words", F.col("start"), F.col("length"))))
+
+
+def window_text() -> Column:
+    return F.array_join(F.slice("words", F.col("start"), F.col("length")), " ")
 
 
 def benchmark_windows(benchmark: DataFrame, size: int = WINDOW) -> DataFrame:
@@ -50,7 +53,7 @@ def benchmark_windows(benchmark: DataFrame, size: int = WINDOW) -> DataFrame:
     items = benchmark.select(F.col("item_id").cast("string").alias("item"), words(F.col("text")).alias("words"))
     length = F.least(F.lit(size), F.size("words"))
     held = windows(items.where(F.size("words") > 0), F.array(length))
-    return held.groupBy("hash", "length", "window").agg(F.collect_set("item").alias("items"))
+    return held.groupBy("hash", "length", window_text().alias("window")).agg(F.collect_set("item").alias("items"))
 
 
 def version(docs: DataFrame) -> Column:
@@ -72,11 +75,12 @@ def leaks(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW) -> DataFram
     found = None
     for part in range(parts):
         table = F.broadcast(known.where(F.pmod("hash", F.lit(parts)) == part).drop("length"))
-        hits = runs.join(table, (runs["hash"] == table["hash"]) & (runs["window"] == table["window"]))
-        hits = hits.select("version", "start", "length", "items")
+        hits = runs.join(table, "hash").select("version", "start", "length", "items", (window_text() == F.col("window")).alias("same"))
         found = hits if found is None else found.union(hits)
-    held = found.groupBy("version").agg(F.collect_set(F.struct("start", "length")).alias("runs"),
-                                        F.array_distinct(F.flatten(F.collect_set("items"))).alias("items"))
+    # The comparison stays out of the join, which would otherwise need the text of every window, not just of the hits.
+    held = found.groupBy("version").agg(
+        F.collect_set(F.when(F.col("same"), F.struct("start", "length"))).alias("runs"),
+        F.array_distinct(F.flatten(F.collect_set(F.when(F.col("same"), F.col("items"))))).alias("items")).where(F.size("runs") > 0)
     covered = F.transform("runs", lambda r: F.sequence(r["start"], r["start"] + r["length"] - 1))
     return held.select("version", F.array_sort(F.array_distinct(F.flatten(covered))).alias("places"), "items")
 
