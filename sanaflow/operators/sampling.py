@@ -3,18 +3,18 @@
 SMOTE (Chawla et al., JAIR 16, 2002) adds synthetic minority rows on the
 segment between a minority row and one of its k nearest minority neighbours.
 Neighbours are found with a grid join: rows are keyed by the cell of a few
-projected coordinates and compared only with rows of neighbouring cells, and
-a row whose k-th candidate is farther than the cell width is searched again
-with a doubled width. The search therefore never compares all pairs, and the
-exact variant stays exact.
+coordinates and compared only with rows of neighbouring cells, and a row whose
+k-th candidate is farther than the cell width is searched again with a doubled
+width. Full cells are compared in blocks of bounded size.
 """
 
 from __future__ import annotations
 
+import functools
 import itertools
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sanaflow.operators.ranking import dense_row_number, seeded_hash, class_counts
@@ -39,64 +39,68 @@ def with_class_weights(df: DataFrame, label: str, out: str = "weight") -> DataFr
     return df.withColumn(out, expr)
 
 
-def _sq_dist(a: Column, b: Column) -> Column:
-    return F.aggregate(F.zip_with(a, b, lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda acc, v: acc + v)
+BLOCK_ROWS = 4096  # query rows, and candidate rows, that one group of the neighbour search compares
+PAIRS_AT_ONCE = 4_000_000
+DISTANCE = "array<struct<id:long,d2:double>>"
 
 
-def _cell(x: Column, dims: list[int], width: float, shift: float = 0.0) -> list[Column]:
-    return [F.floor((x[i] + F.lit(shift)) / F.lit(width)).cast("long") for i in dims]
+def _nearest_in_block(k: int):
+    """For a group of query rows (``_q`` true) and candidates: the k nearest candidates of each query row.
 
-
-NEIGHBOUR_TYPE = "array<struct<id:long,d2:double>>"
-_CELL_OUT = "_id long, neighbours array<struct<id:long,d2:double>>"
-
-
-def _cell_search(k: int):
-    """Per cell group: the k nearest candidates of every query point.
-
-    The group holds query rows (``_q`` true) and candidate rows; distances are
-    computed with NumPy in blocks of query rows, ties broken by smaller id.
+    Ties go to the smaller id.
     """
     import numpy as np
     import pandas as pd
 
-    def search(pdf: pd.DataFrame) -> pd.DataFrame:
-        q = pdf[pdf["_q"]]
-        c = pdf[~pdf["_q"]].drop_duplicates("_id")
-        if q.empty or c.empty:
-            return pd.DataFrame({"_id": q["_id"].astype("int64"), "neighbours": [[] for _ in range(len(q))]})
-        y = np.stack(c["_x"].to_numpy()).astype("float64")
-        cid = c["_id"].to_numpy(dtype="int64")
-        order_ids = np.argsort(cid, kind="stable")
-        y, cid = y[order_ids], cid[order_ids]
-        qid = q["_id"].to_numpy(dtype="int64")
-        xq = np.stack(q["_x"].to_numpy()).astype("float64")
-        out = []
-        block = max(1, 2_000_000 // max(1, len(cid) * y.shape[1]))
-        for s0 in range(0, len(qid), block):
-            xb = xq[s0:s0 + block]
-            d2 = ((xb[:, None, :] - y[None, :, :]) ** 2).sum(axis=2)
-            d2[qid[s0:s0 + block, None] == cid[None, :]] = np.inf
-            kk = min(k, len(cid))
-            # Candidates are sorted by id, so a stable sort on distance breaks
-            # ties by the smaller id.
-            idx = np.argsort(d2, axis=1, kind="stable")[:, :kk]
-            for r in range(len(xb)):
-                row = [(int(cid[j]), float(d2[r, j])) for j in idx[r] if np.isfinite(d2[r, j])]
-                out.append(row)
-        return pd.DataFrame({"_id": qid, "neighbours": [[{"id": a, "d2": b} for a, b in row] for row in out]})
+    def search(rows: pd.DataFrame) -> pd.DataFrame:
+        queries, others = rows[rows["_q"]], rows[~rows["_q"]].sort_values("_id")
+        if queries.empty or others.empty:
+            return pd.DataFrame({"_id": [], "id": [], "d2": []}).astype({"_id": "int64", "id": "int64"})
+        x, y = np.stack(queries["_x"].to_numpy()), np.stack(others["_x"].to_numpy())
+        own, ids = queries["_id"].to_numpy(), others["_id"].to_numpy()
+        most, step, found = min(k, len(y)), max(1, PAIRS_AT_ONCE // len(y)), []
+        for start in range(0, len(x), step):
+            part = x[start:start + step]
+            d2 = np.zeros((len(part), len(y)))
+            for i in range(y.shape[1]):
+                d2 += (part[:, i, None] - y[:, i]) ** 2
+            d2[own[start:start + step, None] == ids] = np.inf
+            row, col = np.nonzero((d2 <= np.partition(d2, most - 1, 1)[:, most - 1:most]) & (d2 < np.inf))
+            order = np.lexsort((d2[row, col], row))  # stable, so equal distances stay in order of id
+            row, col = row[order], col[order]
+            kept = np.arange(len(row)) - np.searchsorted(row, row) < most
+            row, col = row[kept], col[kept]
+            found.append(pd.DataFrame({"_id": own[start + row], "id": ids[col], "d2": d2[row, col]}))
+        return pd.concat(found)
 
     return search
 
 
+def _in_blocks(queries: DataFrame, others: DataFrame, keys: list[str]) -> DataFrame:
+    """Pair the query rows and candidates of each cell in blocks of about ``BLOCK_ROWS`` rows.
+
+    Both sides of a cell are cut into blocks by a hash of the id, and every
+    block of queries meets every block of candidates in a group of its own
+    (``_qb``, ``_cb``), so no group grows with a cell.
+    """
+    blocks = lambda side: F.ceil(F.count_if(side) / BLOCK_ROWS).cast("int")
+    rows = queries.withColumn("_q", F.lit(True)).unionByName(others.withColumn("_q", F.lit(False)))
+    sizes = rows.groupBy(*keys).agg(blocks(F.col("_q")).alias("_nq"), blocks(~F.col("_q")).alias("_nc")).where("_nq > 0 AND _nc > 0")
+    own = lambda n: F.array(F.pmod(F.xxhash64("_id"), F.col(n)).cast("int"))
+    every = lambda n: F.sequence(F.lit(0), F.col(n) - 1)
+    rows = rows.join(sizes, keys)
+    rows = rows.withColumn("_qb", F.explode(F.when(F.col("_q"), own("_nq")).otherwise(every("_nq"))))
+    return rows.withColumn("_cb", F.explode(F.when(F.col("_q"), every("_nc")).otherwise(own("_nc")))).drop("_nq", "_nc")
+
+
 def nearest_neighbours(points: DataFrame, k: int, n_features: int, id_col: str = "_id", vec_col: str = "_x",
-                       dims: int = 3, start_width: float | None = None, exact: bool = True) -> DataFrame:
+                       dims: int = 3, exact: bool = True, start_width: float | None = None) -> DataFrame:
     """The k nearest other points of every point (Euclidean), ties by smaller id.
 
     Returns (id, neighbours): an array of up to k structs (id, d2), nearest
     first, d2 being the squared distance. Points are keyed by the cell of the
-    ``dims`` widest-spread coordinates; Spark shuffles each cell's points to
-    one group, where NumPy computes the distances.
+    ``dims`` widest-spread coordinates, cells are compared in blocks of bounded
+    size, and the k best of all blocks are merged.
 
     With ``exact`` every point also travels as a candidate to the 3^dims
     surrounding cells, and a point is resolved once its k-th neighbour lies
@@ -104,7 +108,9 @@ def nearest_neighbours(points: DataFrame, k: int, n_features: int, id_col: str =
     Without ``exact`` only a point's own cell is searched, in two grids
     shifted by half a cell, and a point is resolved once it has k
     candidates. Unresolved points are searched again with doubled cells, so
-    every point ends with min(k, n - 1) neighbours.
+    every point ends with min(k, n - 1) neighbours. Cells start at a width
+    that would put a few blocks of evenly spread points in each, unless
+    ``start_width`` is given.
     """
     pts = cut_lineage(points.select(F.col(id_col).alias("_id"), F.col(vec_col).cast("array<double>").alias("_x")))
     aggs = [F.count(F.lit(1)).alias("n")]
@@ -112,69 +118,46 @@ def nearest_neighbours(points: DataFrame, k: int, n_features: int, id_col: str =
         xi = F.col("_x")[i]
         aggs += [F.stddev_pop(xi).alias(f"s{i}"), (F.max(xi) - F.min(xi)).alias(f"r{i}")]
     stats = pts.agg(*aggs).first()
-    total = stats["n"]
-    want = min(k, total - 1)
+    want = min(k, stats["n"] - 1)
     if want <= 0:
-        out = pts.select("_id", F.array().cast(NEIGHBOUR_TYPE).alias("neighbours"))
-        return out.withColumnRenamed("_id", id_col)
-    order = sorted(range(n_features), key=lambda i: -(stats[f"s{i}"] or 0.0))
-    dims_idx = sorted(order[:min(dims, n_features)])
+        return pts.select(F.col("_id").alias(id_col), F.array().cast(DISTANCE).alias("neighbours"))
+    widest = sorted(range(n_features), key=lambda i: -(stats[f"s{i}"] or 0.0))[:dims]
     diameter = math.sqrt(sum((stats[f"r{i}"] or 0.0) ** 2 for i in range(n_features))) + 1.0
-    search = _cell_search(want)
-    if start_width is None:
-        # Exact search resolves a point only within the cell width, so it starts
-        # small; the approximate search needs cells holding k points.
-        start_width = 4.0 if exact else 8.0
-
-    resolved = []
-    pending = pts
-    width = start_width
+    width = start_width or 2 * diameter * (BLOCK_ROWS / stats["n"]) ** (1 / len(widest))
+    keys = [f"k{j}" for j in range(len(widest) + 1)]
+
+    def cells(rows: DataFrame, shift: float, offsets: list[tuple[int, ...]]) -> DataFrame:
+        """The rows keyed by their cell moved by each of the offsets; past the diameter all share one cell."""
+        around = F.explode(F.array(*[F.array(*map(F.lit, o)) for o in offsets]))
+        at = [F.lit(0) if width > diameter else F.floor((F.col("_x")[i] + shift) / width) for i in widest]
+        return rows.select("_id", "_x", around.alias("_off")).select(
+            "_id", "_x", F.lit(int(shift > 0)).alias("k0"), *[(c + F.col("_off")[j]).alias(f"k{j + 1}") for j, c in enumerate(at)])
+
+    resolved, pending = [], pts
     while True:
         final = width > diameter
-        groups = []
-        shifts = (0.0,) if exact else (0.0, width / 2)
-        for shift in shifts:
-            cells = _cell(F.col("_x"), dims_idx, width, shift)
-            queries = pending.select(F.lit(shift).alias("_shift"), *[c.alias(f"k{j}") for j, c in enumerate(cells)],
-                                     F.lit(True).alias("_q"), "_id", "_x")
-            if exact:
-                offsets = list(itertools.product((-1, 0, 1), repeat=len(dims_idx)))
-                off_arr = F.array(*[F.array(*[F.lit(o) for o in off]) for off in offsets])
-                cand = pts.select("_id", "_x", F.explode(off_arr).alias("_off"))
-                cand = cand.select(F.lit(shift).alias("_shift"),
-                                   *[(c + F.col("_off")[j]).alias(f"k{j}") for j, c in enumerate(cells)],
-                                   F.lit(False).alias("_q"), "_id", "_x")
-            else:
-                cand = pts.select(F.lit(shift).alias("_shift"), *[c.alias(f"k{j}") for j, c in enumerate(cells)],
-                                  F.lit(False).alias("_q"), "_id", "_x")
-            # Only cells that hold a pending point are searched.
-            keys = ["_shift"] + [f"k{j}" for j in range(len(dims_idx))]
-            wanted = queries.select(*keys).distinct()
-            cand = cand.join(wanted, keys, "left_semi")
-            groups.append(queries.unionByName(cand).groupBy(*keys).applyInPandas(search, _CELL_OUT))
-        found = groups[0] if len(groups) == 1 else groups[0].unionByName(groups[1])
-        merged = (found.select("_id", F.explode("neighbours").alias("nb"))
-                  .dropDuplicates(["_id", "nb"])
-                  .groupBy("_id").agg(F.sort_array(F.collect_list(F.struct(F.col("nb.d2").alias("d2"),
-                                                                           F.col("nb.id").alias("id")))).alias("_nb")))
-        merged = merged.select("_id", F.slice("_nb", 1, want).alias("_nb"))
-        ok = F.size("_nb") >= want
+        here = [(0,) * len(widest)]
+        around = list(itertools.product((-1, 0, 1), repeat=len(widest))) if exact and not final else here
+        pairs = None
+        for shift in (0.0,) if exact or final else (0.0, width / 2):
+            grid = _in_blocks(cells(pending, shift, here), cells(pts, shift, around), keys)
+            pairs = grid if pairs is None else pairs.unionByName(grid)
+        found = pairs.groupBy(*keys, "_qb", "_cb").applyInPandas(_nearest_in_block(want), "_id long, id long, d2 double")
+        best = F.slice(F.sort_array(F.collect_set(F.struct("d2", "id"))), 1, want)
+        top = found.groupBy("_id").agg(best.alias("_nb")).where(F.size("_nb") >= want)
         if exact and not final:
-            ok = ok & (F.element_at("_nb", want)["d2"] <= F.lit(width * width))
+            top = top.where(F.element_at("_nb", want)["d2"] <= width * width)
         # Each round's state is checkpointed: it truncates the plan, which
         # would otherwise grow with every round that refers to the last.
-        top = cut_lineage(merged.withColumn("_ok", ok))
-        done = top.where("_ok").select(
-            "_id", F.transform("_nb", lambda s: F.struct(s["id"].alias("id"), s["d2"].alias("d2"))).alias("neighbours"))
+        done = cut_lineage(top.select("_id", F.transform("_nb", lambda s: F.struct(s["id"], s["d2"])).cast(DISTANCE).alias("neighbours")))
         resolved.append(done)
+        if final:
+            break
         pending = cut_lineage(pending.join(done.select("_id"), "_id", "left_anti"))
-        if final or pending.count() == 0:
+        if pending.isEmpty():
             break
         width *= 2.0
-    out = resolved[0]
-    for r in resolved[1:]:
-        out = out.unionByName(r)
-    return cut_lineage(out.withColumnRenamed("_id", id_col))
+    return functools.reduce(DataFrame.union, resolved).withColumnRenamed("_id", id_col)
 
 
 def smote(train: DataFrame, label: str, key: str, features: list[str], ratio: float = 0.5, k: int = 5,

@@ -2,14 +2,14 @@
 
 Four model families are supported. Each fit is an MLlib pipeline (optional
 z-scoring as a SQL transformer, vector assembly, estimator), so the fitted
-preprocessing is saved and loaded with the model. Cross-validation folds are
-fitted concurrently from a thread pool; every fit is itself a distributed
-Spark job.
+preprocessing is saved and loaded with the model. Every fit is a distributed
+Spark job over all of its rows.
 """
 
 from __future__ import annotations
 
 import itertools
+import time
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -100,7 +100,7 @@ def scaling_stage(scaling: Scaling) -> SQLTransformer:
 
 # Rows per partition of a fit's input. Sampling inside a fit depends on the
 # partitions, so their number follows from the rows alone, never from the cluster.
-ROWS_PER_FIT_PARTITION = 50_000
+ROWS_PER_FIT_PARTITION = 5_000
 
 
 def fit_input(train: DataFrame, features: list[str]) -> DataFrame:
@@ -168,47 +168,17 @@ def fold_fit_sets(train: DataFrame, folds_col: str, k: int, key: str, features:
         return dict(enumerate(pool.map(fold_set, range(k))))
 
 
-def cross_validate(train: DataFrame, fit_sets: dict[int, DataFrame], folds_col: str, families: list[str],
-                   features: list[str], seed: int = 42, parallelism: int = 8) -> dict[str, list[tuple[dict, float]]]:
-    """Mean class-1 recall (cut 0.5) over the folds for every grid point of every family.
-
-    All (family, candidate, fold) fits run concurrently from a thread pool;
-    each is a distributed Spark job over its fold's fitting rows.
-    """
-    held_out = {f: cut_lineage(train.where(F.col(folds_col) == f).select(LABEL, *features)) for f in fit_sets}
-    slowest_first = sorted(families, key=lambda fam: -FIXED_PARAMS[fam].get("n_estimators", 0))
-    jobs = [(fam, ci, f) for fam in slowest_first for ci in range(len(candidates(fam))) for f in fit_sets]
-
-    def score(job):
-        fam, ci, f = job
-        model = fit_held(held_in[f], fam, candidates(fam)[ci], features, seed)
-        held = class1_probability(model, held_out[f], "_p")
-        r = held.agg(F.count_if((F.col(LABEL) == 1) & (F.col("_p") >= 0.5)).alias("tp"),
-                     F.count_if(F.col(LABEL) == 1).alias("pos")).first()
-        return job, (r["tp"] / r["pos"]) if r["pos"] else 0.0
-
-    held_in = {f: fit_input(rows, features) for f, rows in fit_sets.items()}
-    try:
-        with ThreadPoolExecutor(max_workers=parallelism) as pool:
-            results = dict(pool.map(score, jobs))
-    finally:
-        for rows in held_in.values():
-            rows.unpersist()
-    out = {}
-    for fam in families:
-        out[fam] = []
-        for ci, params in enumerate(candidates(fam)):
-            recalls = [results[(fam, ci, f)] for f in fit_sets]
-            out[fam].append((params, sum(recalls) / len(recalls)))
-    return out
-
-
 def fit_many(train: DataFrame, params: dict[str, dict], features: list[str], seed: int = 42,
-             parallelism: int = 4) -> dict[str, PipelineModel]:
-    """Fit each family of ``params`` on the same rows, concurrently; returns models by family."""
+             parallelism: int = 4) -> dict[str, tuple[PipelineModel, float]]:
+    """Fit each family of ``params`` on the same rows, concurrently; returns model and seconds by family."""
     held = fit_input(train, features)
+
+    def fit(family: str) -> tuple[PipelineModel, float]:
+        started = time.monotonic()
+        return fit_held(held, family, params[family], features, seed), time.monotonic() - started
+
     try:
         with ThreadPoolExecutor(max_workers=parallelism) as pool:
-            return dict(zip(params, pool.map(lambda f: fit_held(held, f, params[f], features, seed), params)))
+            return dict(zip(params, pool.map(fit, params)))
     finally:
         held.unpersist()

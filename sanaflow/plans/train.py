@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from sanaflow.functions import at_risk, nan_to_null
-from sanaflow.operators import cleaning, evaluation as ev, features as feat, ranking, sampling, training
+from sanaflow.operators import cleaning, evaluation as ev, features as feat, ranking, sampling, search, training
+from sanaflow.plans.monitoring import append_samples
 from sanaflow.schema import DEFAULT_THRESHOLD, FAMILIES, FEATURES, KEPT_ANSWERS, LABEL
 from sanaflow.session import cut_lineage, store_dir, work_dir
 from sanaflow.sources import read_table
@@ -154,52 +155,75 @@ def _with_folds(rows: DataFrame, key: str = KEY) -> DataFrame:
     return cut_lineage(ranking.stratified_folds(train, "label", key, FOLDS, SEED))
 
 
-def tune_families(train_folds: DataFrame, families: list[str], oversample: bool = True,
-                  key: str = KEY) -> tuple[dict, dict]:
-    """Cross-validated mean recall of every candidate, and the shared fold sets."""
-    sets = training.fold_fit_sets(train_folds, "fold", FOLDS, key, FEATURES, oversample, SEED)
-    return training.cross_validate(train_folds, sets, "fold", families, FEATURES, SEED), sets
+def search_families(rows: DataFrame, run_dir: str, families: list[str], oversample: bool = True,
+                    key: str = KEY) -> tuple[dict, DataFrame]:
+    """Search the grids of ``families`` on the training part of ``rows`` and keep what it found in ``run_dir``.
 
+    Returns the mean recall of every candidate and the out-of-fold
+    probabilities of each family's best one as ``family, label, probability``.
+    """
+    train_folds = _with_folds(rows, key)
+    split = rows.where(F.col("split") == "test").withColumn("fold", F.lit(None).cast("int"))
+    train_folds.unionByName(split).write.parquet(f"{run_dir}/split")
+    search.out_of_fold(train_folds, FOLDS, key, FEATURES, families, oversample, SEED).write.parquet(f"{run_dir}/out_of_fold")
+    scored = rows.sparkSession.read.parquet(f"{run_dir}/out_of_fold")
+    ranked = search.rank_candidates(scored, families)
+    search.search_table(rows.sparkSession, ranked).write.parquet(f"{run_dir}/search")
+    best = [F.struct(F.lit(f).alias("family"), F.col(search.candidate_column(f, search.best_candidate(ranked[f]))).alias("probability"))
+            for f in families]
+    return ranked, scored.select("label", F.inline(F.array(*best)))
 
-SEARCH_SCHEMA = "family string, candidate string, mean_recall double, rank int"
 
+def tune_hyperparameters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five-fold grid search per family ranked by mean class-1 recall."""
+    ranked, _ = search_families(model_rows(spark, data_dir), work_dir(spark, "search"), FAMILIES)
+    return search.search_table(spark, ranked)
 
-def search_table(spark: SparkSession, tuned: dict) -> DataFrame:
-    """One row per family and candidate with its mean recall and rank (1 best, ties to the earlier)."""
-    rows = []
-    for family, scored in tuned.items():
-        order = sorted(range(len(scored)), key=lambda i: (-scored[i][1], i))
-        rank = {i: r + 1 for r, i in enumerate(order)}
-        rows += [(family, training.candidate_name(p), float(m), rank[i]) for i, (p, m) in enumerate(scored)]
-    return spark.createDataFrame(rows, SEARCH_SCHEMA)
 
+def validation_cuts(scored: DataFrame) -> DataFrame:
+    """For each family of ``scored(family, label, probability)``, the cut with the greatest class-1 F1.
 
-def tune_hyperparameters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five-fold grid search per family ranked by mean class-1 recall."""
-    train_folds = _with_folds(model_rows(spark, data_dir))
-    tuned, _ = tune_families(train_folds, FAMILIES)
-    return search_table(spark, tuned)
+    Returns ``family, threshold, rows, precision, recall, f1``; the smallest
+    cut wins ties.
+    """
+    sweep = cut_lineage(ev.threshold_sweep(scored, ["family"], "label", "probability", 10, 89, 1, 100))
+    cuts = ev.best_threshold(sweep, ["family"]).select("family", "threshold")
+    counts = scored.groupBy("family").agg(F.count(F.lit(1)).alias("rows"))
+    precision, recall, f1 = ev.class_metrics(F.col("tp"), F.col("fp"), F.col("fn"))
+    at = sweep.withColumnRenamed("t", "threshold").join(cuts, ["family", "threshold"]).join(counts, "family")
+    return at.select("family", "threshold", "rows", precision.alias("precision"), recall.alias("recall"), f1.alias("f1"))
+
+
+def threshold_by_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each family's class-1 cut, chosen where its models had not seen the rows."""
+    run_dir = work_dir(spark, "validation_cuts")
+    _, scored = search_families(model_rows(spark, data_dir), run_dir, FAMILIES)
+    validation_cuts(scored).write.parquet(f"{run_dir}/cuts")
+    cuts = spark.read.parquet(f"{run_dir}/cuts")
+    return cuts.select(F.concat(F.lit("diabetes_"), "family").alias("model_name"), "threshold", "rows", "precision", "recall", "f1")
 
 
 # ----------------------------------------------------------- training stage
 
 STAGE_SCHEMA = ("model_name string, best_params map<string,string>, threshold double, test_accuracy double, "
                 "test_precision_class_1 double, test_recall_class_1 double, test_auc double, is_champion boolean")
+REPORT_SCHEMA = ("model_name string, train_accuracy double, test_accuracy double, accuracy_overfitting_gap double, "
+                 "is_overfitting boolean, training_time_seconds double")
 
 
-def _metrics_at(scored: DataFrame, threshold: float) -> dict:
-    c = ev.confusion_counts(scored.withColumn("y", F.col("label"))
-                            .withColumn("pred", (F.col("_p") >= threshold).cast("int")), [])
-    m = ev.summary_columns()
-    r = c.select(m["accuracy"].alias("acc"), m["precision_1"].alias("p1"), m["recall_1"].alias("r1")).first()
-    auc = ev.roc_auc(scored.withColumn("_grp", F.lit(0)), ["_grp"], "label", "_p").first()["auc"]
-    return {"test_accuracy": r["acc"], "test_precision_class_1": r["p1"], "test_recall_class_1": r["r1"],
-            "test_auc": auc}
-
+def split_metrics(scored: DataFrame, cuts: dict[str, float]) -> dict[tuple[str, str], dict]:
+    """Accuracy, class-1 precision and recall at the family's cut, and AUC, by family and split.
 
-def _tuned_threshold(scored: DataFrame) -> float:
-    sweep = ev.threshold_sweep(scored.withColumn("_grp", F.lit(0)), ["_grp"], "label", "_p", 10, 89, 1, 100)
-    return ev.best_threshold(sweep, ["_grp"], default=0.5).first()["threshold"]
+    ``scored`` holds ``family, split, label, probability``.
+    """
+    keys = ["family", "split"]
+    cut = F.create_map(*[F.lit(v) for pair in cuts.items() for v in pair])[F.col("family")]
+    counts = ev.confusion_counts(scored.select(*keys, F.col("label").alias("y"), (F.col("probability") >= cut).cast("int").alias("pred")), keys)
+    m = ev.summary_columns()
+    at_cut = counts.select(*keys, m["accuracy"].alias("accuracy"), m["precision_1"].alias("precision_class_1"),
+                           m["recall_1"].alias("recall_class_1"))
+    found = at_cut.join(ev.roc_auc(scored, keys, "label", "probability"), keys, "left").collect()
+    return {(r["family"], r["split"]): r.asDict() for r in found}
 
 
 def fingerprint(rows: DataFrame) -> str:
@@ -220,8 +244,9 @@ def run_training_stage(spark: SparkSession, rows: DataFrame, trained_on: str, ov
     """Tune, refit, test and compare the families; register the champion.
 
     ``rows`` holds ``response_id``-like keys, ``label``, the features and
-    ``split``. Writes the split with folds, per-family parameters and
-    metrics, the assessment and overfitting reports, and the champion.
+    ``split``. Writes the split with its folds, the search, the cut that each
+    family's out-of-fold predictions suggest, the assessment and overfitting
+    reports, all models and the champion. The forest keeps its configured cut.
 
     The stage is deterministic given its rows and settings. With ``reuse``,
     a stage already recorded in the registry for rows with the same content
@@ -238,63 +263,56 @@ def run_training_stage(spark: SparkSession, rows: DataFrame, trained_on: str, ov
         except (LookupError, AnalysisException):
             pass
     run_dir = run_dir or work_dir(spark, "training_stage")
-    train_folds = _with_folds(rows, key)
-    train_folds.write.mode("overwrite").parquet(f"{run_dir}/train_folds")
-    test = cut_lineage(rows.where(F.col("split") == "test"))
-    started = time.time()
-    tuned, _ = tune_families(train_folds, families, oversample, key)
-    log.info("cross-validated %d families in %.1f s", len(families), time.time() - started)
-    search_table(spark, tuned).write.mode("overwrite").parquet(f"{run_dir}/search")
-    fit_rows = train_folds.drop("fold")
+    started = time.monotonic()
+    ranked, validation = search_families(rows, run_dir, families, oversample, key)
+    validation_cuts(validation).write.parquet(f"{run_dir}/cuts")
+    cuts = {r["family"]: r["threshold"] for r in spark.read.parquet(f"{run_dir}/cuts").collect()}
+    if "random_forest" in cuts:
+        cuts["random_forest"] = FOREST_THRESHOLD
+    log.info("searched %d families in %.1f s", len(families), time.monotonic() - started)
+
+    split = spark.read.parquet(f"{run_dir}/split")
+    fit_rows = split.where(F.col("split") == "train")
     if oversample:
         fit_rows = sampling.smote(fit_rows, "label", key, FEATURES, seed=SEED, exact=False)
-    fit_rows = cut_lineage(fit_rows.select("label", *FEATURES))
-    best = {}
-    for family in families:
-        scored = tuned[family]
-        best[family] = scored[sorted(range(len(scored)), key=lambda i: (-scored[i][1], i))[0]][0]
-    models = training.fit_many(fit_rows, best, FEATURES, SEED)
-    elapsed = time.time() - started
-    log.info("refitted the best candidates after %.1f s", elapsed)
-    results = []
-    for family in families:
-        model = models[family]
-        train_scored = cut_lineage(training.class1_probability(model, train_folds.select("label", *FEATURES), "_p"))
-        threshold = FOREST_THRESHOLD if family == "random_forest" else _tuned_threshold(train_scored)
-        test_scored = cut_lineage(training.class1_probability(model, test.select("label", *FEATURES), "_p"))
-        metrics = _metrics_at(test_scored, threshold)
-        train_acc = _metrics_at(train_scored, threshold)["test_accuracy"]
-        results.append({"family": family, "params": {**training.FIXED_PARAMS[family], **best[family]},
-                        "threshold": threshold, **metrics, "train_accuracy": train_acc,
-                        "training_time_seconds": elapsed})
-    order = sorted(range(len(results)), key=lambda i: (-(results[i]["test_recall_class_1"] or 0.0),
-                                                       FAMILIES.index(results[i]["family"])))
-    champion = results[order[0]]["family"]
-    out = [(f"diabetes_{r['family']}", {k: str(v) for k, v in r["params"].items()}, float(r["threshold"]),
-            r["test_accuracy"], r["test_precision_class_1"], r["test_recall_class_1"], r["test_auc"],
-            r["family"] == champion) for r in results]
-    table = spark.createDataFrame(out, STAGE_SCHEMA)
-    table.write.mode("overwrite").parquet(f"{run_dir}/comparison")
-    report = spark.createDataFrame(
-        [(f"diabetes_{r['family']}", r["train_accuracy"], r["test_accuracy"],
-          r["train_accuracy"] - r["test_accuracy"], r["train_accuracy"] - r["test_accuracy"] > 0.1,
-          r["training_time_seconds"]) for r in results],
-        "model_name string, train_accuracy double, test_accuracy double, accuracy_overfitting_gap double, "
-        "is_overfitting boolean, training_time_seconds double")
-    report.write.mode("overwrite").parquet(f"{run_dir}/assessment")
-    metric_rows = [(f"diabetes_{r['family']}", k, float(r[k]))
-                   for r in results for k in ("test_accuracy", "test_precision_class_1", "test_recall_class_1",
-                                              "test_auc", "training_time_seconds") if r[k] is not None]
-    spark.createDataFrame(metric_rows, "model_name string, metric string, value double") \
-        .write.mode("append").parquet(store_dir(spark, "training_metrics"))
-    for family, model in models.items():
+    best = {f: ranked[f][search.best_candidate(ranked[f])][0] for f in families}
+    fitted = training.fit_many(cut_lineage(fit_rows.select("label", *FEATURES)), best, FEATURES, SEED)
+    log.info("refitted the best candidates after %.1f s", time.monotonic() - started)
+
+    for family, (model, _) in fitted.items():
         model.write().overwrite().save(f"{run_dir}/models/{family}")
-    champ = results[order[0]]
-    reg.register(f"diabetes_{champion}", models[champion], champion, champ["threshold"], champ["params"],
+        scored = training.class1_probability(model, split.select("split", "label", *FEATURES), "probability")
+        scored.select("split", "label", "probability").write.parquet(f"{run_dir}/scores/family={family}")
+    found = split_metrics(spark.read.parquet(f"{run_dir}/scores"), cuts)
+    test = {f: found[f, "test"] for f in families}
+    champion = max(families, key=lambda f: (test[f]["recall_class_1"] or 0.0, -FAMILIES.index(f)))
+    params = {f: {k: str(v) for k, v in {**training.FIXED_PARAMS[f], **best[f]}.items()} for f in families}
+    spark.createDataFrame(
+        [(f"diabetes_{f}", params[f], float(cuts[f]), test[f]["accuracy"], test[f]["precision_class_1"],
+          test[f]["recall_class_1"], test[f]["auc"], f == champion) for f in families], STAGE_SCHEMA
+    ).write.parquet(f"{run_dir}/comparison")
+    gap = {f: found[f, "train"]["accuracy"] - test[f]["accuracy"] for f in families}
+    spark.createDataFrame(
+        [(f"diabetes_{f}", found[f, "train"]["accuracy"], test[f]["accuracy"], gap[f], gap[f] > 0.1, fitted[f][1])
+         for f in families], REPORT_SCHEMA).write.parquet(f"{run_dir}/assessment")
+    publish_training_metrics(spark, run_dir, {f: {**{f"test_{k}": test[f][k] for k in TEST_METRICS},
+                                                  "training_time_seconds": fitted[f][1]} for f in families})
+    reg.register(f"diabetes_{champion}", fitted[champion][0], champion, cuts[champion], params[champion],
                  {"features": FEATURES, "run_dir": run_dir, "fingerprint": content_print}, trained_on)
     return spark.read.parquet(f"{run_dir}/comparison")
 
 
+TEST_METRICS = ["accuracy", "precision_class_1", "recall_class_1", "auc"]
+
+
+def publish_training_metrics(spark: SparkSession, run_dir: str, metrics: dict[str, dict]) -> None:
+    """Append the metrics of each family's run to the samples that the dashboard queries read."""
+    run = run_dir.rstrip("/").rsplit("/", 1)[-1]
+    samples = [("diabetes_train", {"model": family, "run_id": run}, name, float(value))
+               for family, of in metrics.items() for name, value in of.items() if value is not None]
+    append_samples(spark.createDataFrame(samples, "job string, labels map<string,string>, metric string, value double"), "batch")
+
+
 def source_tag(kind: str, data_dir: str) -> str:
     """Identifier of the data a model was trained on."""
     return f"{kind}:{hashlib.sha1(data_dir.rstrip('/').encode()).hexdigest()[:16]}"

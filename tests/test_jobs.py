@@ -178,6 +178,24 @@ def test_exact_neighbours_match_brute_force(spark):
     assert got == _brute_knn(pts, 5)
 
 
+def test_neighbours_in_bounded_blocks(spark, monkeypatch):
+    """Cells that hold many points are compared in blocks; no group exceeds two of them by much."""
+    monkeypatch.setattr(sampling, "BLOCK_ROWS", 100)
+    rng = np.random.default_rng(8)
+    pts = [(i, [float(v) for v in np.append(rng.integers(0, 4, size=3), rng.normal())]) for i in range(900)]
+    df = spark.createDataFrame(pts, "_id long, _x array<double>")
+    expected = _brute_knn(pts, 5)
+    for width in (0.6, None):
+        got = {r["_id"]: [n["id"] for n in r["neighbours"]] for r in sampling.nearest_neighbours(df, 5, 4, start_width=width).collect()}
+        assert got == expected
+    near = {r["_id"]: [n["id"] for n in r["neighbours"]] for r in sampling.nearest_neighbours(df, 5, 4, exact=False).collect()}
+    assert near.keys() == expected.keys() and all(len(ids) == 5 for ids in near.values())
+    assert sum(len(set(near[i]) & set(expected[i])) for i in near) >= 0.9 * 5 * len(pts)
+    one_cell = df.selectExpr("_id", "_x", "0 AS k0")
+    sizes = sampling._in_blocks(one_cell, one_cell, ["k0"]).groupBy("_qb", "_cb").count().collect()
+    assert len(sizes) == 81 and max(r["count"] for r in sizes) < 300
+
+
 def test_smote_adds_rows_on_segments_between_neighbours(spark):
     rows = [(i, 0, float(i % 10), float(i % 7)) for i in range(100)] + \
            [(1000 + i, 1, float(i % 5), float(i % 3)) for i in range(20)]
@@ -266,18 +284,3 @@ def test_views_are_joined_in_turn_and_rows_without_a_key_stay(spark):
     views = [fs.FeatureView(first, "id", "t", "w", ["a"]), fs.FeatureView(second, "id", "t", "w", ["b"], ttl_days=30)]
     got = {r["name"]: (r["a"], r["b"]) for r in fs.historical_features(spine, "asked", views).collect()}
     assert got == {"x": (1.0, 7.0), "y": (2.0, None), "z": (None, None), "n": (None, None)}
-
-
-def test_cross_validation_scores_every_candidate(spark):
-    rng = np.random.default_rng(3)
-    x = rng.normal(size=(600, 2))
-    data = [(i, int(a > 0.8), float(a), float(b), i % 3) for i, (a, b) in enumerate(x)]
-    rows = spark.createDataFrame(data, "rid long, label int, a double, b double, fold int")
-    sets = training.fold_fit_sets(rows, "fold", 3, "rid", ["a", "b"], oversample=True)
-    for fold, fit_rows in sets.items():
-        zeros = sum(1 for d in data if d[4] != fold and d[1] == 0)
-        assert fit_rows.where("label = 0").count() == zeros
-        assert fit_rows.where("label = 1").count() == zeros // 2
-    scored = training.cross_validate(rows, sets, "fold", ["decision_tree"], ["a", "b"])["decision_tree"]
-    assert [p for p, _ in scored] == training.candidates("decision_tree")
-    assert all(recall > 0.9 for _, recall in scored)
