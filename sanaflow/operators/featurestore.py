@@ -73,11 +73,13 @@ def _bucket(ts: Column, days: int) -> Column:
 
 def as_of_join(spine: DataFrame, features: DataFrame, key: str, spine_ts: str, feature_ts: str,
                order_extra: list[str], values: list[str], ttl_days: int | None = None,
-               matched_ts: str = "feature_timestamp", bucket_days: int = AS_OF_BUCKET_DAYS) -> DataFrame:
+               matched_ts: str = "feature_timestamp", bucket_days: int = AS_OF_BUCKET_DAYS,
+               known_ts: str | None = None) -> DataFrame:
     """Left as-of join: each spine row gets its key's latest feature row at or
     before the spine time (greatest feature time, then ``order_extra``), kept
     only if it lies within ``ttl_days``. Values are copied from that one row,
-    never filled from older rows. Unmatched rows get NULLs.
+    never filled from older rows. Unmatched rows get NULLs. With ``known_ts``, a
+    feature row counts from that time on instead of its own.
 
     Each key's timeline is cut into ``bucket_days`` buckets. The latest
     feature row of every earlier bucket is carried into the next bucket as one
@@ -89,8 +91,8 @@ def as_of_join(spine: DataFrame, features: DataFrame, key: str, spine_ts: str, f
     ftype = features.select(fstruct.alias("f")).schema["f"].dataType
     spine_cols = spine.columns
     feats = (features.where(F.col(key).isNotNull())
-             .select(F.col(key).alias("_k"), _bucket(F.col(feature_ts), bucket_days).alias("_b"),
-                     F.col(feature_ts).alias("_t"), fstruct.alias("_f")))
+             .select(F.col(key).alias("_k"), _bucket(F.col(known_ts or feature_ts), bucket_days).alias("_b"),
+                     F.col(known_ts or feature_ts).alias("_t"), fstruct.alias("_f")))
     # Rows without a key match nothing; they skip the windows, where they would all meet.
     spine_rows = spine.where(F.col(key).isNotNull()).select(F.col(key).alias("_k"), _bucket(F.col(spine_ts), bucket_days).alias("_b"),
                               F.col(spine_ts).alias("_t"), F.struct(*spine_cols).alias("_s"))
@@ -126,6 +128,23 @@ def as_of_join(spine: DataFrame, features: DataFrame, key: str, spine_ts: str, f
     return found.union(spine.where(F.col(key).isNull()).select(*spine_cols, *nothing))
 
 
+def next_event_join(spine: DataFrame, events: DataFrame, key: str, spine_ts: str, event_ts: str,
+                    order_extra: list[str], values: list[str], matched_ts: str = "event_timestamp") -> DataFrame:
+    """Left join of each spine row to its key's first event after the spine time.
+
+    Of events at the same time, the one with the greatest ``order_extra`` counts.
+    Unmatched rows get NULLs. On a mirrored time axis the next event is the
+    latest one before, so this is the as-of join of mirrored times.
+    """
+    mirrored = lambda ts, later=0: F.timestamp_micros(-(F.unix_micros(F.col(ts).cast("timestamp")) + later))
+    order = {f"_order{i}": F.col(c) for i, c in enumerate(order_extra)}
+    there = events.select(key, mirrored(event_ts).alias("_at"), F.col(event_ts).alias("_event"), *values,
+                          *[c.alias(name) for name, c in order.items()])
+    found = as_of_join(spine.withColumn("_from", mirrored(spine_ts, 1)), there, key, "_from", "_at", list(order),
+                       ["_event", *values], matched_ts="_matched")
+    return found.select(*spine.columns, F.col("_event").alias(matched_ts), *values)
+
+
 def materialize(history: DataFrame, key: str, ts: str, written: str, values: list[str], end,
                 ttl_days: int | None = None) -> DataFrame:
     """Snapshot at ``end``: per key, the latest row known at ``end`` (written by

@@ -88,11 +88,12 @@ def _estimator(family: str, params: dict, weight_sum: float, seed: int):
 
 
 def scaling_stage(scaling: Scaling) -> SQLTransformer:
-    """Z-scoring with fitted means and deviations, saved as part of the model."""
+    """Z-scoring with fitted means and deviations, saved as part of the model; a missing value counts as the mean."""
     exprs = []
     for c, mean, std in scaling.rows():
         div = std if std not in (None, 0.0) else 1.0
-        exprs.append(f"(CAST(`{c}` AS DOUBLE) - ({mean!r})) / ({div!r}) AS `{c}`")
+        value = f"NULLIF(CAST(`{c}` AS DOUBLE), DOUBLE('NaN'))"
+        exprs.append(f"COALESCE(({value} - ({mean!r})) / ({div!r}), 0D) AS `{c}`")
     cols = ", ".join(exprs)
     others = ", ".join(f"`{c}`" for c in scaling.means)
     return SQLTransformer(statement=f"SELECT * EXCEPT ({others}), {cols} FROM __THIS__")

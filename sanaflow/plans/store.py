@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sanaflow.operators import cleaning, featurestore as fs, ranking
-from sanaflow.operators.snapshots import SnapshotStore
+from sanaflow.operators.snapshots import KeyedTable
 from sanaflow.schema import ENTITY_KEY, FEATURE_EPOCH, FEATURE_TTL_DAYS, FEATURES, LABEL
-from sanaflow.session import work_dir
+from sanaflow.session import store_dir, work_dir
 from sanaflow.sources import parquet_scan, parquet_sink, read_table
+from sanaflow.sources.tables import table_origin, table_version
 
 HISTORY = "feature_history"
 EVENT_TS = "event_timestamp"
@@ -41,6 +42,32 @@ SNAPSHOT_SCHEMA = (f"{ENTITY_KEY} bigint, {EVENT_TS} timestamp_ntz, {WRITTEN} ti
                    + ", ".join(f"{c} float" for c in FEATURES))
 
 
+def snapshot_table(spark: SparkSession, root: str) -> KeyedTable:
+    return KeyedTable(spark, root, SNAPSHOT_SCHEMA, [ENTITY_KEY])
+
+
+def time_mark(at: dt.datetime) -> int:
+    """A step's end in seconds since 1970."""
+    return int(at.replace(tzinfo=dt.UTC).timestamp())
+
+
+def keep_latest(held: DataFrame, rows: DataFrame) -> DataFrame:
+    """Of held and new rows, the latest of each patient."""
+    return fs.latest_per_key(held.unionByName(rows.select(*held.columns)), ENTITY_KEY, ORDER, FEATURES)
+
+
+def serving_table(spark: SparkSession, data_dir: str) -> KeyedTable:
+    """The published snapshot of the feature history as it is now.
+
+    It is built once for each state of the history; lookups then read only the
+    buckets that hold the ids they ask for.
+    """
+    table = snapshot_table(spark, store_dir(spark, f"serving/{table_version(spark, data_dir, HISTORY)}"))
+    if table.current() is None:
+        table.publish(current_snapshot(history(spark, data_dir)), time_mark(SNAPSHOT_END))
+    return table
+
+
 def assign_patient_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense entity ids 1..n over the distinct survey rows, by response id."""
     raw = read_table(spark, data_dir, "survey_responses").select("response_id")
@@ -77,9 +104,9 @@ def materialize_online_store(spark: SparkSession, data_dir: str, root: str | Non
     """Rebuild the serving snapshot at the end time and publish it with its mark."""
     snap = fs.materialize(history(spark, data_dir), ENTITY_KEY, EVENT_TS, WRITTEN, FEATURES,
                           SNAPSHOT_END, ttl_days=FEATURE_TTL_DAYS)
-    store = SnapshotStore(spark, root or work_dir(spark, "online_store"))
-    store.publish(snap, SNAPSHOT_END)
-    return store.read()
+    table = snapshot_table(spark, root or work_dir(spark, "online_store"))
+    table.publish(snap, time_mark(SNAPSHOT_END))
+    return table.read()
 
 
 def month_starts(first: dt.datetime, last: dt.datetime) -> list[dt.datetime]:
@@ -90,57 +117,64 @@ def month_starts(first: dt.datetime, last: dt.datetime) -> list[dt.datetime]:
     return out
 
 
-def materialize_steps(spark: SparkSession, hist: DataFrame, store: SnapshotStore,
-                      ends: list[dt.datetime], stop_after: int | None = None) -> None:
+def materialize_steps(hist: DataFrame, table: KeyedTable, ends: list[dt.datetime], stop_after: int | None = None) -> None:
     """Fold history into the snapshot step by step, resuming after the stored mark.
 
     A step folds rows written in (previous end, end] with event time at or
     before end; a folded row replaces the held row when its (event time,
-    write time) is greater. Steps at or before the stored mark are skipped.
+    write time) is greater. Only the buckets of the patients in these rows are
+    written again. Steps at or before the stored mark are skipped.
     """
-    done = 0
-    for end in ends:
-        mark = store.current()
-        prev_end = mark["end_ts"] if mark else None
-        if prev_end is not None and end <= prev_end:
-            continue
-        held = store.read(SNAPSHOT_SCHEMA)
-        end_c = F.lit(end).cast("timestamp_ntz")
-        cond = (F.col(WRITTEN) <= end_c) & (F.col(EVENT_TS) <= end_c)
-        if prev_end is not None:
-            cond = cond & (F.col(WRITTEN) > F.lit(prev_end).cast("timestamp_ntz"))
-        new = hist.where(cond).select(ENTITY_KEY, EVENT_TS, WRITTEN, *FEATURES)
-        merged = fs.latest_per_key(held.unionByName(new), ENTITY_KEY, ORDER, FEATURES)
-        store.publish(merged, end)
-        done += 1
-        if stop_after is not None and done >= stop_after:
-            return
+    last = table.current()
+    left = [end for end in ends if last is None or time_mark(end) > last["mark"]]
+    after = F.timestamp_seconds(F.lit(last["mark"])).cast("timestamp_ntz") if last else None
+    for end in left[:stop_after]:
+        until = F.lit(end).cast("timestamp_ntz")
+        new = (F.col(WRITTEN) <= until) & (F.col(EVENT_TS) <= until)
+        table.fold(hist.where(new if after is None else new & (F.col(WRITTEN) > after)), time_mark(end), keep_latest)
+        after = until
 
 
 def materialize_incremental(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Monthly incremental materialization from 2025-02-01 to 2026-07-01."""
-    store = SnapshotStore(spark, root or work_dir(spark, "online_store_incremental"))
-    ends = month_starts(dt.datetime(2025, 2, 1), SNAPSHOT_END)
-    materialize_steps(spark, history(spark, data_dir), store, ends)
-    return store.read(SNAPSHOT_SCHEMA)
+    """Monthly incremental materialization from 2025-02-01 to 2026-07-01.
+
+    Without ``root``, the snapshot belongs to the history it is made from, so
+    another call goes on from the last stored mark.
+    """
+    root = root or store_dir(spark, f"incremental/{table_origin(spark, data_dir, HISTORY)}")
+    table = snapshot_table(spark, root)
+    materialize_steps(history(spark, data_dir), table, month_starts(dt.datetime(2025, 2, 1), SNAPSHOT_END))
+    return table.read()
+
+
+PUSHED_SCHEMA = f"{ENTITY_KEY} bigint, {EVENT_TS} timestamp_ntz, " + ", ".join(f"{c} float" for c in FEATURES) + ", pushed boolean"
 
 
 def push_feature_updates(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Upsert rows pushed since the push start into the base snapshot."""
+    """Upsert the rows pushed since the push start into the snapshot of that time.
+
+    The push is a step of its own, which writes the buckets of the pushed
+    patients as a new version.
+    """
     hist = history(spark, data_dir)
     cut = F.lit(PUSH_START).cast("timestamp_ntz")
-    base = fs.latest_per_key(hist.where(F.col(WRITTEN) < cut), ENTITY_KEY, ORDER, FEATURES)
-    pushed = hist.where(F.col(WRITTEN) >= cut)
-    merged = fs.upsert(base, pushed, ENTITY_KEY, ORDER, [WRITTEN, EVENT_TS], FEATURES, EVENT_TS)
-    store = SnapshotStore(spark, root or work_dir(spark, "online_store_push"))
-    store.publish(merged, PUSH_START)
-    return store.read()
+    table = KeyedTable(spark, root or work_dir(spark, "online_store_push"), PUSHED_SCHEMA, [ENTITY_KEY])
+    columns = [ENTITY_KEY, EVENT_TS, *FEATURES, "pushed"]
+    if table.current() is None:
+        base = fs.latest_per_key(hist.where(F.col(WRITTEN) < cut), ENTITY_KEY, ORDER, FEATURES)
+        table.publish(base.withColumn("pushed", F.lit(False)).select(*columns), time_mark(PUSH_START))
+
+    def push(held: DataFrame, rows: DataFrame) -> DataFrame:
+        return fs.upsert(held, rows, ENTITY_KEY, [EVENT_TS], [WRITTEN, EVENT_TS], FEATURES, EVENT_TS).select(*columns)
+
+    table.fold(hist.where(F.col(WRITTEN) >= cut), time_mark(SNAPSHOT_END), push)
+    return table.read()
 
 
 def lookup_online_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current snapshot features of every request, in request order, repeats kept."""
     requests = read_table(spark, data_dir, "score_requests").select("request_id", "batch_id", "position", ENTITY_KEY)
-    snap = current_snapshot(history(spark, data_dir))
+    snap = serving_table(spark, data_dir).read(requests)
     return (fs.lookup(requests, snap, ENTITY_KEY, FEATURES)
             .select("request_id", "batch_id", "position", ENTITY_KEY, *FEATURES))
 
@@ -148,10 +182,24 @@ def lookup_online_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def missing_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per batch, requested ids that cannot be scored, with the reason."""
     requests = read_table(spark, data_dir, "score_requests")
-    snap = current_snapshot(history(spark, data_dir))
+    snap = serving_table(spark, data_dir).read(requests)
     return fs.missing_keys(requests, snap, ENTITY_KEY, FEATURES, ["batch_id"])
 
 
+def feature_service_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each scoring request with its patient's features and last diagnosis as of the request.
+
+    The two views have their own source, time and features; neither takes
+    anything later than the request.
+    """
+    spine = read_table(spark, data_dir, "score_requests").select("request_id", ENTITY_KEY, "requested_at")
+    diagnoses = read_table(spark, data_dir, "diagnoses")
+    last = diagnoses.select(ENTITY_KEY, F.col("diagnosed_at").alias("_at"), "diagnosis_id", "diagnosed_at", F.col(LABEL).cast("int").alias(LABEL))
+    found = fs.historical_features(spine, "requested_at", [patient_view(spark, data_dir)])
+    return fs.as_of_join(found, last, ENTITY_KEY, "requested_at", "_at", ["diagnosis_id"], ["diagnosed_at", LABEL],
+                         ttl_days=FEATURE_TTL_DAYS, matched_ts="_matched").drop("_matched")
+
+
 def list_patients(spark: SparkSession, data_dir: str, limit: int = 50) -> DataFrame:
     """Number of patients in the snapshot and the first ``limit`` ids."""
     ids = history(spark, data_dir).select(ENTITY_KEY).distinct()
@@ -223,6 +271,25 @@ SELECT r.request_id, r.patient_id, r.requested_at, m.event_timestamp AS feature_
 FROM score_requests r LEFT JOIN (SELECT * FROM c WHERE rn = 1) m ON m.request_id = r.request_id
 """
 
+FEATURE_SERVICE_JOIN_SQL = f"""
+WITH f AS (
+  SELECT r.request_id, {", ".join(f'f."{c}"' for c in FEATURES)},
+         row_number() OVER (PARTITION BY r.request_id
+                            ORDER BY f.event_timestamp DESC, f.created_at DESC, {_F_TIE_BREAK}) AS rn
+  FROM score_requests r JOIN feature_history f
+    ON f.patient_id = r.patient_id AND f.event_timestamp <= r.requested_at
+   AND f.event_timestamp >= r.requested_at - INTERVAL 3650 DAY),
+d AS (
+  SELECT r.request_id, d.diagnosed_at, d."Diabetes_012",
+         row_number() OVER (PARTITION BY r.request_id ORDER BY d.diagnosed_at DESC, d.diagnosis_id DESC) AS rn
+  FROM score_requests r JOIN diagnoses d
+    ON d.patient_id = r.patient_id AND d.diagnosed_at <= r.requested_at
+   AND d.diagnosed_at >= r.requested_at - INTERVAL 3650 DAY)
+SELECT r.request_id, r.patient_id, r.requested_at, {_M_FEATURES}, d.diagnosed_at, d."Diabetes_012"
+FROM score_requests r LEFT JOIN (SELECT * FROM f WHERE rn = 1) m USING (request_id)
+LEFT JOIN (SELECT * FROM d WHERE rn = 1) d USING (request_id)
+"""
+
 _SNAPSHOT_SQL = f"""
 snap AS (SELECT * FROM (
   SELECT patient_id, event_timestamp, created_at, {_FEATURE_LIST},

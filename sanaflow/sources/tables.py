@@ -7,7 +7,10 @@ Parquet feature table is checked for its entity key before use.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -20,6 +23,27 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def table_files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """``modificationTime, path, length`` of the named table's Parquet files; their contents are not read."""
+    return (spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", "*.parquet")
+            .load(table_path(data_dir, name)).select("modificationTime", "path", "length"))
+
+
+def _digest(row) -> str:
+    return hashlib.sha1(repr(tuple(row)).encode()).hexdigest()[:16]
+
+
+def table_version(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A tag of the table as it is now; it changes when a file is added or replaced."""
+    file = F.xxhash64("modificationTime", "path", "length").cast("decimal(38,0)")
+    return _digest(table_files(spark, data_dir, name).agg(F.count(F.lit(1)), F.sum(file)).first())
+
+
+def table_origin(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A tag of the table's first file; it stays the same while files are only added."""
+    return _digest(table_files(spark, data_dir, name).agg(F.min(F.struct("modificationTime", "path", "length"))).first()[0])
+
+
 def csv_sink(df: DataFrame, path: str) -> None:
     """Write ``df`` as a headed CSV folder, replacing the folder.
 

@@ -13,8 +13,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from sanaflow.operators import featurestore as fs, sampling, training
-from sanaflow.operators.snapshots import SnapshotStore
-from sanaflow.plans import monitoring, runs, scoring, store, survey, train
+from sanaflow.operators.snapshots import KeyedTable, upsert_by_key
+from sanaflow.plans import ingest, monitoring, runs, scoring, store, survey, train
 from sanaflow.schema import ENTITY_KEY, FEATURES
 from sanaflow.streaming import jobs as streaming
 
@@ -78,16 +78,82 @@ def test_incremental_steps_equal_a_full_rebuild_and_resume(spark, small):
                              store.ORDER, FEATURES)
     ends = store.month_starts(dt.datetime(2025, 2, 1), store.SNAPSHOT_END)
     root = tempfile.mkdtemp(prefix="snap-")
-    snap = SnapshotStore(spark, root)
-    store.materialize_steps(spark, hist, snap, ends, stop_after=5)
-    assert snap.current()["end_ts"] == ends[4]
-    store.materialize_steps(spark, hist, snap, ends)
-    store.materialize_steps(spark, hist, snap, ends)
+    snap = store.snapshot_table(spark, root)
+    store.materialize_steps(hist, snap, ends, stop_after=5)
+    assert snap.current()["mark"] == store.time_mark(ends[4])
+    store.materialize_steps(hist, snap, ends)
+    done = snap.current()
+    store.materialize_steps(hist, snap, ends)
+    assert snap.current() == done and done["step"] == len(ends)
     got = snap.read().select(ENTITY_KEY, *store.ORDER, *FEATURES)
     want = full.where(F.col(store.EVENT_TS) <= F.lit(store.SNAPSHOT_END))
     assert _bag(got) == _bag(want.select(ENTITY_KEY, *store.ORDER, *FEATURES))
 
 
+def test_keyed_table_writes_and_reads_only_touched_buckets(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "k long, v long", ["k"], buckets=16)
+    rows = lambda *pairs: spark.createDataFrame(pairs, "k long, v long")
+    merge = upsert_by_key(["k"])
+    table.publish(rows((None, 0), *[(i, i) for i in range(500)]), 1)
+    before = table.current()["places"]
+    table.fold(rows((7, -7)), 2, merge)
+    table.fold(rows((8, -8)), 2, merge)  # a mark that has been reached
+    after = table.current()["places"]
+    assert len(after) == 16 and sum(after[b] != before[b] for b in after) == 1
+    held = {r["k"]: r["v"] for r in table.read().collect()}
+    assert held == {None: 0, **{i: i for i in range(500)}, 7: -7}
+    few = table.read(rows((7, 0), (None, 0)))
+    assert len({os.path.dirname(f) for f in few.inputFiles()}) <= 2 and {-7, 0} <= {r["v"] for r in few.collect()}
+    table.publish(rows((1, 1)), 3)
+    assert table.read().collect() == rows((1, 1)).collect()
+    assert KeyedTable(spark, str(tmp_path / "none"), "k long, v long", ["k"]).read(rows((1, 1))).count() == 0
+
+
+def test_registered_steps_go_on_from_the_last_mark(spark, small, tmp_path, monkeypatch):
+    """A second call without a folder finds the snapshot of the first and folds nothing again."""
+    monkeypatch.setattr(store, "month_starts", lambda first, last: [dt.datetime(2025, 9, 1), last])
+    first = store.materialize_incremental(spark, small)
+    again = store.materialize_incremental(spark, small)
+    assert sorted(first.inputFiles()) == sorted(again.inputFiles()) and first.count() > 0
+    looked = store.serving_table(spark, small)
+    assert store.serving_table(spark, small).current() == looked.current()
+
+
+def test_ingesting_an_export_again_changes_nothing(spark, small, tmp_path):
+    raw, hist, root = survey.raw_survey(spark, small), store.history(spark, small), str(tmp_path)
+    early = raw.where("submitted_at < '2025-09-01'")
+    ingest.ingest(early, hist, root)
+    once = ingest.ingest(raw, hist, root).current()
+    assert once["mark"] == 2 and ingest.ingest(raw, hist, root).current() == once
+    added, aside = (spark.read.parquet(f"{root}/{name}") for name in ("history", "set_aside"))
+    responses = raw.select("response_id", "respondent_id").distinct()
+    assert added.count() == added.select("response_id").distinct().count() == responses.where("respondent_id IS NOT NULL").count()
+    assert aside.count() == responses.where("respondent_id IS NULL").count() > 0
+
+
+def test_features_count_from_the_time_they_are_known(spark):
+    at = lambda day: dt.datetime(2025, 1, day)
+    rows = spark.createDataFrame([(1, at(2), at(20), 2.0), (1, at(1), at(1), 1.0), (1, at(3), at(9), 3.0)],
+                                 "k long, ts timestamp_ntz, w timestamp_ntz, v double")
+    spine = spark.createDataFrame([(at(5), 1), (at(12), 1), (at(25), 1)], "t timestamp_ntz, k long")
+    found = fs.as_of_join(spine, rows, "k", "t", "ts", [], ["v"], known_ts="w")
+    assert {r["t"]: r["v"] for r in found.collect()} == {at(5): 1.0, at(12): 3.0, at(25): 3.0}
+
+
+def test_next_event_matches_plain_search(spark):
+    at = lambda hour: dt.datetime(2025, 1, 1) + dt.timedelta(hours=hour)
+    draw = np.random.default_rng(1)
+    events = [(int(k), at(int(t)), int(v)) for k, t, v in zip(draw.integers(0, 4, 200), draw.integers(0, 900, 200), draw.integers(0, 3, 200))]
+    spine = [(i, int(k) if k < 5 else None, at(int(t))) for i, (k, t) in enumerate(zip(draw.integers(0, 6, 150), draw.integers(-50, 950, 150)))]
+    expected = {}
+    for i, k, t in spine:
+        later = [(when, -v) for key, when, v in events if key == k and when > t]
+        expected[i] = (min(later)[0], -min(later)[1]) if later else (None, None)
+    found = fs.next_event_join(spark.createDataFrame(spine, "id long, k long, t timestamp_ntz"),
+                               spark.createDataFrame(events, "k long, at timestamp_ntz, v int"), "k", "t", "at", ["v"], ["v"])
+    assert {r["id"]: (r["event_timestamp"], r["v"]) for r in found.collect()} == expected
+
+
 def test_streamed_snapshot_equals_batch_and_restart_changes_nothing(spark, small):
     root = tempfile.mkdtemp(prefix="stream-")
     first = streaming.stream_materialize_features(spark, small, root)
