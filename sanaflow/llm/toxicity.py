@@ -10,7 +10,7 @@ of 64 kinds.
 A pair that is too rare to say anything falls back to its second word alone,
 that to its first letters, and those, if rare too, to the shared counts. So does
 an expression whose frequency differs between the classes by no more than
-chance. Under the shared counts both classes are equally likely and cancel: a
+chance and a change of subject explain. Under the shared counts both classes are equally likely and cancel: a
 score needs the weights of the other expressions only, and that table has a
 bounded size. A text's score compares its two log-likelihoods, normalised by its
 length.
@@ -98,18 +98,20 @@ def _summed(keys: np.ndarray, toxic: np.ndarray, context: np.ndarray, pair: bool
 @dataclass
 class ToxicityModel:
     keys: np.ndarray  # hashes of the expressions that tell the classes apart, in order
-    weights: np.ndarray  # log-likelihood as toxic minus that as ordinary text
-    slope: float = 1.0
+    weights: np.ndarray  # log-likelihood as toxic minus that as ordinary text: of plain expressions, of others
+    slope: np.ndarray
     offset: float = 0.0
 
     def difference(self, texts: list[str]) -> np.ndarray:
-        """Difference of the log-likelihoods, normalised by length; 0 for an empty text.
+        """Differences of the log-likelihoods, normalised by length; 0 for an empty text.
 
+        Plain expressions and others are summed apart. The latter may follow the
+        subjects of the examples, and how much they count is fitted.
         Differences by chance grow with the square root of the number of words,
         so that is what the sum is divided by.
         """
         words, starts = words_of(texts)
-        value, open_ = np.zeros(len(words)), np.ones(len(words), bool)
+        value, open_ = np.zeros((len(words), 2)), np.ones(len(words), bool)
         ends = joined = np.zeros(0, np.int64)
         for level, keys in enumerate(expressions(words) if len(self.keys) and words else ()):
             if level == 0:
@@ -122,24 +124,25 @@ class ToxicityModel:
             at, known = self._find(joined)
             alone = value.copy()
             value[ends[known]] = self.weights[at[known]] - alone[ends[known] - 1]
-        total = np.append(0.0, np.cumsum(value))
-        return (total[starts[1:]] - total[starts[:-1]]) / np.sqrt(np.maximum(np.diff(starts), 1))
+        total = np.vstack([np.zeros(2), np.cumsum(value, 0)])
+        return (total[starts[1:]] - total[starts[:-1]]) / np.sqrt(np.maximum(np.diff(starts), 1))[:, None]
 
     def _find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
         return at, self.keys[at] == keys
 
     def score(self, texts: list[str]) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(self.slope * self.difference(texts) + self.offset, -500, 500)))
+        return 1 / (1 + np.exp(-np.clip(self.difference(texts) @ self.slope + self.offset, -500, 500)))
 
 
 def _weights(counts: DataFrame) -> DataFrame:
-    """``expression, weight, surprise`` of what is not left to the shared counts.
+    """``expression, weight, surprise, plain`` of what is not left to the shared counts.
 
-    Those are the expressions of either class whose ratio of frequencies is beyond
-    what subjects explain, and whose counts are beyond chance. The surprise is the
-    root of a likelihood ratio, in standard deviations; it has no upper limit,
-    however common toxic texts are.
+    Those are the expressions whose frequencies differ between the classes by more
+    than chance and a change of subject explain. The surprise is the root of a
+    likelihood ratio, in standard deviations; it has no upper limit, however
+    common toxic texts are. Plain ones are so much likelier in one class that no
+    subject accounts for it.
     """
     def independent(n: str) -> Column:  # occurrences, as far as their contexts tell them apart
         kinds = F.bit_count(f"{n}_contexts")
@@ -150,7 +153,7 @@ def _weights(counts: DataFrame) -> DataFrame:
     discounted = [F.sum(F.least(n, F.lit(DISCOUNT))) for n in ("toxic", "ordinary")]
     total = counts.agg(F.sum("toxic"), F.sum("ordinary"), *discounted, F.sum("seen")).first()
     if not total[0] or not total[1]:
-        return counts.select("expression", F.lit(0.0).alias("weight"), F.lit(0.0).alias("surprise")).limit(0)
+        return counts.select("expression", F.lit(0.0).alias("weight"), F.lit(0.0).alias("surprise"), F.lit(False).alias("plain")).limit(0)
     both = F.col("toxic") + F.col("ordinary")
     odds = total[0] / total[1]
     ratio = F.log((F.col("toxic") + 0.5) / (F.col("ordinary") + 0.5)) - math.log(odds)
@@ -159,9 +162,9 @@ def _weights(counts: DataFrame) -> DataFrame:
     part = lambda n, e: F.when(n > 0, n * F.log(n / e)).otherwise(0.0)
     surprise = F.sqrt(2 * F.greatest(part(F.col("toxic"), expected) + part(F.col("ordinary"), both - expected), F.lit(0.0)))
     p = lambda n, k: F.greatest(F.col(n) - DISCOUNT, F.lit(0.0)) / total[k] + total[k + 2] / total[k] * F.col("seen") / total[4]
-    return counts.where((F.col("seen") >= LEAST_CONTEXTS) & (surprise > CHANCE)
-                        & (F.abs(ratio) > CHANCE * math.log(1 + VARIATION))).select(
-        "expression", F.log(p("toxic", 0) / p("ordinary", 1)).alias("weight"), surprise.alias("surprise"))
+    return counts.where((F.col("seen") >= LEAST_CONTEXTS) & (surprise > CHANCE)).select(
+        "expression", F.log(p("toxic", 0) / p("ordinary", 1)).alias("weight"), surprise.alias("surprise"),
+        (F.abs(ratio) > CHANCE * math.log(1 + VARIATION)).alias("plain"))
 
 
 def fit(examples: DataFrame) -> ToxicityModel:
@@ -177,22 +180,23 @@ def fit(examples: DataFrame) -> ToxicityModel:
     counts = stored(counted.groupBy("pair", "expression").agg(
         *[f(c).alias(c) for n in numbers for f, c in ((F.sum, n), (F.bit_or, f"{n}_contexts"))]), "expression_counts")
     weights = _weights(counts.where("pair")).union(_weights(counts.where("not pair"))).orderBy(F.desc("surprise"), "expression").limit(MOST_WEIGHTS).toPandas().sort_values("expression")
-    model = ToxicityModel(weights["expression"].to_numpy(), weights["weight"].to_numpy())
+    groups = np.stack([weights["plain"], ~weights["plain"].astype(bool)], 1)
+    model = ToxicityModel(weights["expression"].to_numpy(), weights[["weight"]].to_numpy() * groups, np.ones(2))
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):
             values = model.difference(batch["text"].to_pylist())
-            yield pa.RecordBatch.from_pydict({"label": batch["label"], "value": pa.array([[v] for v in values], pa.list_(pa.float64()))})
+            yield pa.RecordBatch.from_pydict({"label": batch["label"], "value": pa.array(values.tolist(), pa.list_(pa.float64()))})
 
     rows = stored(examples.where(part == 0).mapInArrow(compared, "label double, value array<double>"), "toxicity_calibration")
     classes = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
     if len(classes) == 2:
         line = LogisticRegression(maxIter=50, regParam=0.0).fit(rows.select("label", array_to_vector("value").alias("features")))
-        model.slope, model.offset = float(line.coefficients[0]), float(line.intercept)
+        model.slope, model.offset = line.coefficients.toArray(), float(line.intercept)
     else:  # nothing to compare with: the share of toxic examples decides
         known = sum(classes.values())
         share = (classes.get(1.0, 0) + 0.5) / (known + 1)
-        model.slope, model.offset = 0.0 if known else 1.0, math.log(share / (1 - share))
+        model.slope, model.offset = np.full(2, 0.0 if known else 1.0), math.log(share / (1 - share))
     return model
 
 

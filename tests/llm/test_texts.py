@@ -4,6 +4,7 @@ import os
 import re
 
 import numpy as np
+import pytest
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -38,6 +39,18 @@ def test_token_counts(corpus, texts, tokenizers):
         assert (r.n_tokens, r.over_limit, r.n_bytes) == (n, n > 100, len(texts[r.doc_id].encode()))
 
 
+def test_token_counts_beyond_the_memory(tokenizers, monkeypatch):
+    """Texts with more different pre-tokens than are remembered, before and after common ones."""
+    monkeypatch.setattr(token_counts, "REMEMBERED", 50)
+    path = os.path.join(tokenizers, "byte_bpe_50k.json")
+    library, counts = Tokenizer.from_file(path), token_counts.PieceCounts(path)
+    for text in ("a few words", " ".join(f"a{i} few words{i * i}" for i in range(200)), "a few other words", "", "more of a few words " * 9) * 2:
+        assert counts.count(text) == len(library.encode(text, add_special_tokens=False).ids)
+        assert len(counts.known) <= 50
+    with pytest.raises(ValueError):
+        token_counts.PieceCounts(os.path.join(tokenizers, "word_bpe_49k.json"))
+
+
 def test_personal_data(spark):
     def luhn(number):
         return sum(int(c) if i % 2 == 0 else (0, 2, 4, 6, 8, 1, 3, 5, 7, 9)[int(c)] for i, c in enumerate(reversed(number))) % 10 == 0
@@ -142,3 +155,15 @@ def test_toxic_phrase_of_ordinary_words(spark):
 
     model = toxicity.fit(spark.createDataFrame([(i, text(i), float(i % 2)) for i in range(1200)], "doc_id long, text string, label double"))
     assert ((model.score([text(i) for i in range(2000, 2100)]) >= 0.5) == [i % 2 == 1 for i in range(100)]).all()
+
+
+def test_words_that_are_only_more_frequent_in_toxic_texts(spark):
+    """Sixty made-up words are three times as frequent in toxic texts, but occur in all."""
+    def text(i):
+        share = np.ones(600)
+        share[:60] *= 3 if i % 2 else 1
+        return " ".join(f"q{w}z" for w in np.random.default_rng(i).choice(600, 200, p=share / share.sum()))
+
+    model = toxicity.fit(spark.createDataFrame([(i, text(i), float(i % 2)) for i in range(1500)], "doc_id long, text string, label double"))
+    right = (model.score([text(i) for i in range(2000, 2300)]) >= 0.5) == (np.arange(300) % 2 == 1)
+    assert right.mean() > 0.95
