@@ -6,12 +6,14 @@ joined to the pre-token frequencies of each document; the count is the sum of
 their products, and no id list is ever built.
 
 Distinct pre-tokens are remembered per Python worker, in a table of bounded
-size. That needs no shuffle: a text never leaves the task that read it.
+size; a text's own new ones are counted apart, however many there are. That
+needs no shuffle: a text never leaves the task that read it.
 """
 
 from __future__ import annotations
 
 import functools
+import json
 import os
 from collections import Counter
 from collections.abc import Iterator
@@ -28,34 +30,35 @@ PRE_TOKENS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(
 REMEMBERED = 1_000_000
 
 
-class PieceCounts(dict):
-    """Pre-token to number of pieces; forgets everything when it grows too large."""
+class PieceCounts:
+    """Pieces of each pre-token, with a bounded memory of those seen before."""
 
     def __init__(self, path: str):
-        super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        steps = json.loads(self.tokenizer.to_str())
+        plain = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
+        if steps["normalizer"] or {k: (steps["pre_tokenizer"] or {}).get(k) for k in plain} != plain:
+            raise ValueError(f"{path} does not cut texts the way that is counted here")
         self.cut = regex.compile(PRE_TOKENS).findall
         special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.special = regex.compile("|".join(map(regex.escape, sorted(special, key=len, reverse=True))) or r"(?!)")
-
-    def learn(self, pre_tokens: list[str]) -> None:
-        if len(self) + len(pre_tokens) > REMEMBERED:
-            self.clear()
-        for word, pieces in zip(pre_tokens, self.tokenizer.encode_batch_fast(pre_tokens, add_special_tokens=False)):
-            self[word] = len(pieces)
+        self.known: dict[str, int] = {}
 
     def count(self, text: str) -> int:
         parts = self.special.split(text)
         frequency = Counter(self.cut(parts[0]))
         for part in parts[1:]:
             frequency.update(self.cut(part))
-        if new := [w for w in frequency if w not in self]:
-            self.learn(new)
-            if len(self) == len(new):  # it has forgotten the others
-                self.learn([w for w in frequency if w not in self])
-        return sum(self[w] * n for w, n in frequency.items()) + len(parts) - 1
+        new = [w for w in frequency if w not in self.known]
+        pieces = {w: len(p) for w, p in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False))} if new else {}
+        total = sum((pieces[w] if w in pieces else self.known[w]) * n for w, n in frequency.items()) + len(parts) - 1
+        if len(self.known) + len(new) > REMEMBERED:
+            self.known = {}
+        if len(new) <= REMEMBERED:
+            self.known.update(pieces)
+        return total
 
 
 @functools.cache
@@ -69,7 +72,8 @@ def count_tokens(docs: DataFrame, tokenizer: str, limit: int = 1024) -> DataFram
 
     Returns ``doc_id, n_bytes, n_tokens, over_limit``, one row per input row.
     A null or empty text has no tokens. Strings of special tokens inside a text
-    count as one token each, as the tokenizers library does by default.
+    count as one token each, as the tokenizers library does by default. Files
+    that cut texts in another way are refused.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = piece_counts(tokenizer)
