@@ -15,6 +15,7 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from sanaflow.llm.common import WHITE_SPACE, stored
 from sanaflow.session import work_dir
@@ -39,13 +40,17 @@ class DigestIndex:
     """The digests seen so far, each with the id of the document that stays.
 
     ``path`` is a folder on shared storage; an existing index there is used as
-    it is. ``buckets`` is fixed when the index is first made.
+    it is. ``buckets`` counts when the index is first made, and is kept beside it.
     """
 
     def __init__(self, spark: SparkSession, path: str, buckets: int = 64):
+        try:
+            buckets = spark.read.parquet(f"{path}/buckets").first()[0]
+        except AnalysisException:
+            spark.createDataFrame([(buckets,)], "buckets int").coalesce(1).write.parquet(f"{path}/buckets")
         self.spark, self.path, self.buckets = spark, path, buckets
         self.table = f"digest_index_{uuid.uuid4().hex}"
-        location = path.replace("'", "\\'")
+        location = f"{path}/digests".replace("'", "\\'")
         spark.sql(f"CREATE TABLE {self.table} (digest BINARY, keep_id BIGINT) USING parquet "
                   f"CLUSTERED BY (digest) SORTED BY (digest) INTO {int(buckets)} BUCKETS LOCATION '{location}'")
 

@@ -22,8 +22,8 @@ def test_index_remembers_earlier_batches(spark):
     first = spark.createDataFrame([(5, "a  b"), (9, None)], "doc_id long, text string")
     later = spark.createDataFrame([(1, "a\tb"), (2, ""), (3, "new"), (4, "new ")], "doc_id long, text string")
     exact_dedup.deduplicate(first, exact_dedup.DigestIndex(spark, path, 4))
-    for _ in range(2):  # the second time changes nothing
-        index = exact_dedup.DigestIndex(spark, path, 4)
+    for buckets in (4, 64):  # the second time changes nothing, nor does another number of buckets
+        index = exact_dedup.DigestIndex(spark, path, buckets)
         got = {r.doc_id: (r.keep_id, r.kept) for r in exact_dedup.deduplicate(later, index).collect()}
         assert got == {1: (5, False), 2: (9, False), 3: (3, True), 4: (4, True)}
         assert index.read().count() == 4
