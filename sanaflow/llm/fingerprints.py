@@ -26,7 +26,6 @@ ANCHORS = (
 )
 CHAIN = 2
 GAP = 4  # content words that may pass without a signature
-LEAST_LIKENESS = 0.02
 
 
 def _chains() -> str:
@@ -55,10 +54,11 @@ def fingerprint(signatures: Column) -> Column:
     return F.array_join(F.transform(signatures, lambda s: F.lpad(F.hex(s.cast("long").bitwiseAND(0xFFFFFFFF)), 8, "0")), "")
 
 
-def likeness(a: Column, b: Column, least: float = LEAST_LIKENESS) -> Column:
-    """Jaccard similarity of two sets of signatures; 0 if their lengths put it below ``least``.
+def likeness(a: Column, b: Column, least: float = 0.0) -> Column:
+    """Jaccard similarity of two sets of signatures. Two empty sets are alike.
 
-    Two empty sets are alike.
+    A search for similar texts can pass the ``least`` likeness that it is after:
+    sets whose lengths rule it out are then not compared, and give 0.
     """
     shorter, longer = F.least(F.size(a), F.size(b)), F.greatest(F.size(a), F.size(b))
     common = F.size(F.array_intersect(a, b))
