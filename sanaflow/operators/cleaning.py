@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sanaflow.functions import nan_to_null
+from sanaflow.operators.quantiles import exact_quantiles
 from sanaflow.schema import BMI_FLOOR, BMI_SENTINEL, LOW_INFORMATION
 from sanaflow.session import cut_lineage
 
@@ -42,7 +43,8 @@ def coerce_missing(df: DataFrame, column: str, sentinel: float | None = BMI_SENT
 
 def fit_median(df: DataFrame, column: str) -> float | None:
     """Exact median of the non-null values (mean of the middle two for even n)."""
-    return df.agg(F.percentile(F.col(column), 0.5).alias("m")).first()["m"]
+    middle = exact_quantiles(df, [column], [0.5])[column]
+    return middle and middle[0]
 
 
 def impute(df: DataFrame, column: str, value: float | None) -> DataFrame:
@@ -65,10 +67,10 @@ def fit_fences(df: DataFrame, column: str, floor: float | None = None, k: float
 
     If the floor lies above the upper fence the two bounds are put in order.
     """
-    row = df.agg(F.percentile(F.col(column), [0.25, 0.75]).alias("q")).first()
-    if row["q"] is None:
+    quartiles = exact_quantiles(df, [column], [0.25, 0.75])[column]
+    if quartiles is None:
         return Fences(None, None, None, None)
-    q1, q3 = row["q"]
+    q1, q3 = quartiles
     iqr = q3 - q1
     lower, upper = q1 - k * iqr, q3 + k * iqr
     if floor is not None:

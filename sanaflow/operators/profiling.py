@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sanaflow.functions import nan_to_null
+from sanaflow.operators.quantiles import exact_quantiles
 from sanaflow.operators.validation import missing_cell
 
 
@@ -196,20 +197,12 @@ def class_density(df: DataFrame, columns: list[str], label: str, classes: list[i
                        (F.col("_s") / (F.col("n") * F.col("h"))).alias("density"))
 
 
-def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float]) -> dict[str, list | None]:
-    """Linearly interpolated quantiles at p(n - 1) of each column's non-null values."""
-    row = df.agg(*[F.percentile(nan_to_null(F.col(c).cast("double")), probs).alias(f"q{i}")
-                   for i, c in enumerate(columns)]).first()
-    return {c: row[f"q{i}"] for i, c in enumerate(columns)}
-
-
 def min_and_quantile(df: DataFrame, columns: list[str], p: float = 0.99) -> DataFrame:
     """Minimum and the p-quantile (linear interpolation) of each column."""
-    stats = df.agg(*[F.min(nan_to_null(F.col(c).cast("double"))).alias(f"mn{i}") for i, c in enumerate(columns)],
-                   *[F.percentile(nan_to_null(F.col(c).cast("double")), p).alias(f"p{i}")
-                     for i, c in enumerate(columns)])
+    high = {c: q and q[0] for c, q in exact_quantiles(df, columns, [p]).items()}
+    stats = df.agg(*[F.min(nan_to_null(F.col(c).cast("double"))).alias(f"mn{i}") for i, c in enumerate(columns)])
     return stats.select(F.inline(F.array(*[
-        F.struct(F.lit(c).alias("column"), F.col(f"mn{i}").alias("min_value"), F.col(f"p{i}").alias("p99"))
+        F.struct(F.lit(c).alias("column"), F.col(f"mn{i}").alias("min_value"), F.lit(high[c]).cast("double").alias("p99"))
         for i, c in enumerate(columns)])))
 
 
@@ -322,6 +315,9 @@ def pairwise_correlation(df: DataFrame, columns: list[str]) -> DataFrame:
     rows qualify or either side is constant on them; 1 on the diagonal.
     """
     data = df.select(*[nan_to_null(F.col(c).cast("double")).alias(c) for c in columns])
+    # Moving a column changes no correlation. Around its mean, sums of squares keep their digits.
+    means = data.agg(*[F.avg(c).alias(c) for c in columns]).first()
+    data = data.select(*[(F.col(c) - F.lit(means[c] or 0.0)).alias(c) for c in columns])
     sums = (data.mapInPandas(_comoment_partials(columns), _PARTIAL_SCHEMA)
             .groupBy("i", "j").agg(*[F.sum(c).alias(c) for c in ["n", "sx", "sy", "sxx", "syy", "sxy"]],
                                     *[F.min(c).alias(c) for c in ["lx", "ly"]],

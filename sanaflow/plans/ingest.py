@@ -83,13 +83,17 @@ _TYPED = ", ".join(f'"{c}"::FLOAT AS "{c}"' for c in FEATURES)
 _PLAIN = ", ".join(f'"{c}"' for c in FEATURES)
 _ORDER = ", ".join(f'"{c}" DESC NULLS LAST' for c in ["event_timestamp", "created_at", *FEATURES])
 
-INGEST_SURVEYS_TO_STORE_SQL = f"""
-WITH s AS (SELECT DISTINCT response_id, respondent_id, submitted_at, received_at, {_ANSWERS} FROM survey_responses),
+PATIENT_FEATURES_SQL = f"""
+s AS (SELECT DISTINCT response_id, respondent_id, submitted_at, received_at, {_ANSWERS} FROM survey_responses),
 b AS (SELECT * REPLACE (coalesce(nullif("BMI", 0), (SELECT median("BMI") FROM s WHERE "BMI" <> 0)) AS "BMI") FROM s),
 q AS (SELECT quantile_cont("BMI", 0.25) AS q1, quantile_cont("BMI", 0.75) AS q3 FROM b),
 c AS (SELECT b.* REPLACE (greatest(least("BMI", q3 + 1.5 * (q3 - q1)), greatest(10, q1 - 1.5 * (q3 - q1))) AS "BMI") FROM b, q),
 o AS (SELECT *, CASE WHEN "BMI" >= 30 THEN 1 ELSE 0 END AS obese FROM c),
-f AS (SELECT *, "Age" * (obese + "HighBP" + "HighChol") AS age_metabolic_risk, "GenHlth" + "HighBP" + obese AS "HealthRiskScore" FROM o),
+f AS (SELECT *, "Age" * (obese + "HighBP" + "HighChol") AS age_metabolic_risk, "GenHlth" + "HighBP" + obese AS "HealthRiskScore" FROM o)
+"""
+
+INGEST_SURVEYS_TO_STORE_SQL = f"""
+WITH {PATIENT_FEATURES_SQL},
 a AS (SELECT respondent_id AS patient_id, submitted_at AS event_timestamp, received_at AS created_at, {_TYPED}
       FROM f WHERE respondent_id IS NOT NULL
       UNION ALL SELECT patient_id, event_timestamp, created_at, {_PLAIN} FROM feature_history)

@@ -320,3 +320,57 @@ ORDER BY test_recall_class_1 DESC,
                      WHEN 'boosted_trees' THEN 4 ELSE 5 END, run_id
 LIMIT 1
 """
+
+# Per run and split, with 0 where a denominator is 0: accuracy, then precision, recall and F1 of class 0 and 1.
+_METRICS_SQL = _COUNTS_SQL + """,
+m AS (SELECT run_id, split, tn + fp AS n0, fn + tp AS n1, (tn + tp) / (n0 + n1) AS accuracy,
+             coalesce(tn / nullif(tn + fn, 0), 0) AS p0, coalesce(tn / nullif(n0, 0), 0) AS r0, coalesce(2 * tn / nullif(2 * tn + fp + fn, 0), 0) AS f0,
+             coalesce(tp / nullif(tp + fp, 0), 0) AS p1, coalesce(tp / nullif(n1, 0), 0) AS r1, coalesce(2 * tp / nullif(2 * tp + fp + fn, 0), 0) AS f1
+      FROM c)
+"""
+
+SUMMARY_METRICS_SQL = _METRICS_SQL + """
+SELECT run_id, split, accuracy, (p0 * n0 + p1 * n1) / (n0 + n1) AS precision_weighted, (r0 * n0 + r1 * n1) / (n0 + n1) AS recall_weighted,
+       (f0 * n0 + f1 * n1) / (n0 + n1) AS f1_weighted, (r0 + r1) / 2 AS recall_macro, (f0 + f1) / 2 AS f1_macro FROM m
+"""
+
+OVERFITTING_REPORT_SQL = _METRICS_SQL + """
+SELECT a.run_id, v.model_name, a.accuracy AS train_accuracy, b.accuracy AS test_accuracy, a.accuracy - b.accuracy AS accuracy_overfitting_gap,
+       (a.r0 + a.r1) / 2 AS train_recall_macro, (b.r0 * b.n0 + b.r1 * b.n1) / (b.n0 + b.n1) AS test_recall_weighted,
+       (b.r0 + b.r1) / 2 AS test_recall_macro, a.accuracy - b.accuracy > 0.1 AS is_overfitting
+FROM m a JOIN m b ON a.run_id = b.run_id AND a.split = 'train' AND b.split = 'test' JOIN model_versions v ON v.run_id = a.run_id
+"""
+
+# Pairs of a positive and a negative row that are ranked correctly, ties counting one half.
+_AUC_SQL = """(SELECT sum(CASE WHEN a.s > b.s THEN 1.0 WHEN a.s = b.s THEN 0.5 ELSE 0.0 END) / count(*)
+               FROM {0} a JOIN {0} b ON a.run_id = b.run_id AND a.split = b.split AND a.y {1} AND NOT b.y {1}
+               WHERE a.run_id = g.run_id AND a.split = g.split)"""
+
+ROC_AUC_OVR_SQL = f"""
+WITH {", ".join(f"t{c} AS (SELECT run_id, split, label AS y, class_probs[{c + 1}] AS s FROM model_scores WHERE class_probs IS NOT NULL)" for c in range(3))},
+g AS (SELECT run_id, split, count_if(y = 0) AS n0, count_if(y = 1) AS n1, count_if(y = 2) AS n2 FROM t0 GROUP BY 1, 2),
+a AS (SELECT g.*, {", ".join(f"{_AUC_SQL.format(f't{c}', f'= {c}')} AS auc_{c}" for c in range(3))} FROM g)
+SELECT run_id, split, auc_0, auc_1, auc_2,
+       ({" + ".join(f"coalesce(auc_{c} * n{c}, 0)" for c in range(3))})
+       / nullif({" + ".join(f"CASE WHEN auc_{c} IS NULL THEN 0 ELSE n{c} END" for c in range(3))}, 0) AS auc_weighted
+FROM a
+"""
+
+TUNE_CLASS_THRESHOLDS_SQL = """
+WITH s AS (SELECT run_id, c AS class, label = c AS y, class_probs[c + 1] AS p FROM model_scores, (VALUES (1), (2)) k(c)
+           WHERE split = 'test' AND class_probs IS NOT NULL),
+t AS (SELECT run_id, class, i / 100 AS t, count_if(y AND p >= i / 100) AS tp, count_if(NOT y AND p >= i / 100) AS fp, count_if(y AND p < i / 100) AS fn
+      FROM s, range(10, 86, 5) r(i) GROUP BY 1, 2, 3),
+f AS (SELECT *, CASE WHEN coalesce(tp / nullif(tp + fp, 0), 0) >= 0.15 THEN 2 * tp / (2 * tp + fp + fn) ELSE 0 END AS f1 FROM t)
+SELECT run_id, class, CASE WHEN max(f1) > 0 THEN arg_max(t, (f1, -t)) ELSE 0.5 END AS threshold, max(f1) AS f1 FROM f GROUP BY 1, 2
+"""
+
+MODEL_ASSESSMENT_SQL = _METRICS_SQL + f""",
+t AS (SELECT run_id, split, y, probability AS s FROM s),
+b AS (SELECT g.*, a.accuracy - g.accuracy AS gap, a.n1 > a.n0 AS ill, {_AUC_SQL.format("t", "= 1")} AS test_auc
+      FROM m g JOIN m a ON a.run_id = g.run_id AND a.split = 'train' AND g.split = 'test'),
+r AS (SELECT *, CASE WHEN ill THEN n1 ELSE n0 END / (n0 + n1) AS base, CASE WHEN ill AND n1 > 0 THEN 1.0::DOUBLE ELSE 0 END AS base_recall FROM b)
+SELECT run_id, model_name, training_time_seconds, accuracy AS test_accuracy, r1 AS test_recall_class_1, test_auc, gap,
+       base AS baseline_accuracy, base_recall AS baseline_recall_class_1, accuracy > base AS beats_baseline_accuracy, r1 > base_recall AS beats_baseline_recall
+FROM r JOIN model_versions USING (run_id)
+"""

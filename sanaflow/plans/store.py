@@ -290,6 +290,16 @@ FROM score_requests r LEFT JOIN (SELECT * FROM f WHERE rn = 1) m USING (request_
 LEFT JOIN (SELECT * FROM d WHERE rn = 1) d USING (request_id)
 """
 
+BUILD_TRAINING_SET_SQL = f"""
+WITH m AS (
+  SELECT d.diagnosis_id, f.*, row_number() OVER (PARTITION BY d.diagnosis_id
+                                                 ORDER BY f.event_timestamp DESC, f.created_at DESC, {_F_TIE_BREAK}) AS rn
+  FROM diagnoses d JOIN feature_history f
+    ON f.patient_id = d.patient_id AND f.event_timestamp BETWEEN d.diagnosed_at - INTERVAL 3650 DAY AND d.diagnosed_at)
+SELECT d.diagnosis_id, d.patient_id, d.diagnosed_at AS event_timestamp, {_M_FEATURES}, d."{LABEL}"
+FROM diagnoses d LEFT JOIN (SELECT * FROM m WHERE rn = 1) m USING (diagnosis_id)
+"""
+
 _SNAPSHOT_SQL = f"""
 snap AS (SELECT * FROM (
   SELECT patient_id, event_timestamp, created_at, {_FEATURE_LIST},

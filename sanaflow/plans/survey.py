@@ -19,6 +19,11 @@ SURVEY = "survey_responses"
 SURVEY_KEY = "response_id"
 
 
+def site_key(c) -> Column:
+    """Collecting site with surrounding white space removed and upper-cased."""
+    return F.upper(F.regexp_replace(c, r"^\s+|\s+$", ""))
+
+
 def raw_survey(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, SURVEY)
 
@@ -363,3 +368,23 @@ SELECT cells.bmi_category, cells.Diabetes_012,
        (SELECT count(*) FROM b WHERE b.bmi_category = cells.bmi_category AND b.Diabetes_012 = cells.Diabetes_012)::BIGINT AS count
 FROM cells
 """
+
+_OTHER_COLUMNS = ["response_id", "respondent_id", "site_code", "submitted_at", "received_at", "form_version", "interviewer_notes"]
+_MISSING = {**{c: f'count_if("{c}" IS NULL)' for c in _OTHER_COLUMNS}, **{c: f"count_if({_nan_null(c)} IS NULL)" for c in SURVEY_ANSWERS}}
+
+MISSING_VALUE_CHECK_SQL = f"""
+WITH c AS (SELECT [{", ".join(_MISSING.values())}] AS missing, count_if("BMI" = 0) AS zero FROM survey_responses)
+SELECT list_sum(missing)::BIGINT AS overall_missing, len(list_filter(missing, lambda n: n > 0))::INT AS overall_missing_columns,
+       zero AS bmi_zero_count, list_sum(missing) = 0 AND zero = 0 AS passed FROM c
+"""
+
+DATA_DICTIONARY_SQL = " UNION ALL ".join(f"""
+SELECT '{c}' AS "column", '{answer_kind(c)}' AS kind, {VALID_RANGES[c][0]}::DOUBLE AS expected_min, {VALID_RANGES[c][1]}::DOUBLE AS expected_max,
+       min({_nan_null(c)}) AS actual_min, max({_nan_null(c)}) AS actual_max, count(DISTINCT {_nan_null(c)}) AS distinct_values
+FROM survey_responses""" for c in SURVEY_ANSWERS)
+
+LABEL_CORRELATIONS_SQL = f"""
+WITH c AS ({" UNION ALL ".join(f"""SELECT '{c}' AS "column", corr({_nan_null(c)}, {_nan_null(LABEL)}) AS correlation FROM survey_responses"""
+                               for c in SURVEY_ANSWERS)})
+SELECT *, row_number() OVER (ORDER BY correlation DESC NULLS LAST, "column")::INT AS rank FROM c
+"""

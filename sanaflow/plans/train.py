@@ -376,3 +376,12 @@ def train_from_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
                                 key="diagnosis_id")
     return result.select("model_name", "best_params", "threshold", "test_accuracy", "test_recall_class_1",
                           "test_auc", "is_champion")
+
+
+# ------------------------------------------------------ reference SQL (DuckDB)
+
+BALANCED_CLASS_WEIGHTS_SQL = f"""
+WITH l AS (SELECT DISTINCT response_id, CASE WHEN "{LABEL}" >= 1 THEN 1 ELSE 0 END AS label FROM survey_responses
+           WHERE "{LABEL}" IS NOT NULL AND NOT isnan("{LABEL}"))
+SELECT label, count(*) AS count, (SELECT count(*) / count(DISTINCT label) FROM l) / count(*) AS weight FROM l GROUP BY label
+"""

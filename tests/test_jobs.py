@@ -187,7 +187,7 @@ def test_streamed_site_counts_equal_batch(spark, small):
     streamed = streaming.stream_validation_counts(spark, small, tempfile.mkdtemp(prefix="v-"))
     raw = survey.raw_survey(spark, small)
     assert streamed.agg(F.sum("rows")).first()[0] == raw.count()
-    key = streaming.site_key("site_code")
+    key = survey.site_key("site_code")
     assert streamed.count() == raw.select(key).distinct().count()
 
 
@@ -276,6 +276,16 @@ def test_smote_adds_rows_on_segments_between_neighbours(spark):
             assert min(lo, hi) - 1e-9 <= v <= max(lo, hi) + 1e-9
 
 
+def test_majority_baseline_follows_from_the_split(spark, small):
+    counts = {(r["split"], r["label"]): r["count"] for r in train.stratified_split(spark, small).groupBy("split", "label").count().collect()}
+    row = train.majority_baseline(spark, small).first()
+    most = int(counts["train", 1] > counts["train", 0])
+    right, wrong = counts["test", most], counts["test", 1 - most]
+    assert (row["majority_class"], row["baseline_recall_class_1"]) == (most, float(most))
+    assert math.isclose(row["baseline_accuracy"], right / (right + wrong))
+    assert math.isclose(row["baseline_f1_macro"], right / (2 * right + wrong))
+
+
 def test_registered_model_reloads_and_scores_the_same(spark, small, tmp_path):
     from sanaflow.operators import training
     from sanaflow.sources.registry import ModelRegistry
