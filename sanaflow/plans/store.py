@@ -165,7 +165,8 @@ def push_feature_updates(spark: SparkSession, data_dir: str, root: str | None =
         table.publish(base.withColumn("pushed", F.lit(False)).select(*columns), time_mark(PUSH_START))
 
     def push(held: DataFrame, rows: DataFrame) -> DataFrame:
-        return fs.upsert(held, rows, ENTITY_KEY, [EVENT_TS], [WRITTEN, EVENT_TS], FEATURES, EVENT_TS).select(*columns)
+        # The snapshot holds one row for each patient, so any order of its rows will do.
+        return fs.upsert(held.drop("pushed"), rows, ENTITY_KEY, [EVENT_TS] * 2, [WRITTEN, EVENT_TS], FEATURES, EVENT_TS).select(*columns)
 
     table.fold(hist.where(F.col(WRITTEN) >= cut), time_mark(SNAPSHOT_END), push)
     return table.read()
@@ -315,6 +316,14 @@ SELECT patient_id, event_timestamp, created_at, {_FEATURE_LIST} FROM (
     AND event_timestamp > TIMESTAMP '2026-07-01 00:00:00' - INTERVAL 3650 DAY) WHERE rn = 1
 """
 
+PUSH_FEATURE_UPDATES_SQL = f"""
+WITH h AS (SELECT *, created_at >= TIMESTAMP '2026-01-01' AS pushed FROM feature_history),
+r AS (SELECT *, row_number() OVER (PARTITION BY patient_id ORDER BY pushed DESC, CASE WHEN pushed THEN created_at ELSE event_timestamp END DESC,
+                                   CASE WHEN pushed THEN event_timestamp ELSE created_at END DESC, {_TIE_BREAK}) AS rn FROM h)
+SELECT patient_id, CASE WHEN pushed THEN date_trunc('second', event_timestamp) ELSE event_timestamp END AS event_timestamp, {_FEATURE_LIST}, pushed
+FROM r WHERE rn = 1
+"""
+
 LOOKUP_ONLINE_FEATURES_SQL = "WITH " + _SNAPSHOT_SQL + f"""
 SELECT r.request_id, r.batch_id, r.position, r.patient_id, {_M_FEATURES}
 FROM score_requests r LEFT JOIN snap m ON m.patient_id = r.patient_id
