@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from sanaflow.functions import at_risk
 from sanaflow.operators import evaluation as ev
-from sanaflow.plans.monitoring import append_samples
+from sanaflow.operators.calibration import isotonic
+from sanaflow.plans.monitoring import add_samples, append_samples, daily_values, samples
 from sanaflow.schema import FAMILIES, PREDICTION_LABELS
+from sanaflow.session import store_dir
 from sanaflow.sources import read_table
+from sanaflow.sources.tables import table_origin
 
 RUN_KEYS = ["run_id", "split"]
 # Class cuts for three-class scores: class 1 at 0.2, class 2 at 0.3.
@@ -241,6 +244,39 @@ def publish_run_metrics(spark: SparkSession, data_dir: str, metrics_dir: str | N
     return out
 
 
+def training_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each run would have reported when its training ended, as metric samples."""
+    rows = scored_rows(spark, data_dir).where(F.col("split") == "test")
+    tested = ev.confusion_counts(rows, ["run_id"]).join(ev.roc_auc(rows, ["run_id"], "y", "probability"), "run_id", "left")
+    m, flagged = ev.summary_columns(), F.col("tp") + F.col("fp")
+    seconds = F.col("training_time_seconds")
+    metrics = {"train_fit_duration_seconds": seconds, "model_precision": m["precision_1"], "model_recall": m["recall_1"],
+               "model_roc_auc": F.col("auc"), "model_predicted_anomaly_rate": flagged / m["n"]}
+    ended = F.timestamp_add("MICROSECOND", F.round(seconds * 1_000_000).cast("long"), F.col("started_at"))
+    return runs(spark, data_dir).join(tested, "run_id", "left").select(
+        ended.alias("sample_ts"), F.lit("diabetes_train").alias("job"), F.lit("").alias("instance"),
+        F.create_map(F.lit("model"), F.col("family")).alias("labels"),
+        F.inline(F.array(*[F.struct(F.lit(name).alias("metric"), value.alias("value")) for name, value in metrics.items()]))
+    ).where(F.col("value").isNotNull())
+
+
+def metrics_dashboard(spark: SparkSession, data_dir: str, metrics_dir: str | None = None) -> DataFrame:
+    """Publish what training runs reported, and chart all series by day, scraped ones too.
+
+    Samples already published are not appended again. Without ``metrics_dir``,
+    they go to a table that belongs to these runs.
+    """
+    metrics_dir = metrics_dir or store_dir(spark, f"run_samples/{table_origin(spark, data_dir, 'model_versions')}")
+    add_samples(training_samples(spark, data_dir), metrics_dir)
+    return daily_values(samples(spark, data_dir).unionByName(samples(spark, metrics_dir)))
+
+
+def calibrate_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The risk observed on each run's test rows at every probability that it gave."""
+    test = read_table(spark, data_dir, "model_scores").where(F.col("split") == "test").withColumn("y", at_risk("label"))
+    return isotonic(test, "run_id", "y", "probability")
+
+
 # ------------------------------------------------------ reference SQL (DuckDB)
 
 _SCORED_SQL = """
@@ -374,3 +410,31 @@ SELECT run_id, model_name, training_time_seconds, accuracy AS test_accuracy, r1
        base AS baseline_accuracy, base_recall AS baseline_recall_class_1, accuracy > base AS beats_baseline_accuracy, r1 > base_recall AS beats_baseline_recall
 FROM r JOIN model_versions USING (run_id)
 """
+
+# At each probability, the greatest mean of any range that ends there or later, over all starts up to it, of the least such mean.
+CALIBRATE_PROBABILITIES_SQL = """
+WITH g AS (SELECT run_id, probability, count(*) AS rows, count_if(label >= 1) AS positives FROM model_scores
+           WHERE split = 'test' AND NOT isnan(probability) GROUP BY 1, 2),
+c AS (SELECT *, sum(rows) OVER w AS n, sum(positives) OVER w AS p FROM g WINDOW w AS (PARTITION BY run_id ORDER BY probability)),
+r AS (SELECT a.run_id, a.probability AS low, b.probability,
+             min((b.p - a.p + a.positives) / (b.n - a.n + a.rows)) OVER (PARTITION BY a.run_id, a.probability ORDER BY b.probability DESC) AS least
+      FROM c a JOIN c b ON a.run_id = b.run_id AND a.probability <= b.probability)
+SELECT run_id, probability, any_value(rows)::BIGINT AS rows, any_value(positives)::BIGINT AS positives, max(least) AS calibrated
+FROM r JOIN g USING (run_id, probability) GROUP BY 1, 2
+"""
+
+METRICS_DASHBOARD_SQL = _METRICS_SQL + f""",
+t AS (SELECT run_id, split, y, probability AS s FROM s),
+k AS (SELECT g.*, {_AUC_SQL.format("t", "= 1")} AS auc FROM m g WHERE split = 'test'),
+f AS (SELECT run_id, split, avg(p) AS flagged FROM s GROUP BY ALL),
+v AS (SELECT started_at + to_microseconds(round(training_time_seconds * 1000000)::BIGINT) AS sample_ts, family, training_time_seconds, p1, r1, auc, flagged
+      FROM model_versions LEFT JOIN k USING (run_id) LEFT JOIN f USING (run_id, split)),
+a AS (SELECT metric, job, instance, coalesce(array_to_string(list_transform(list_sort(map_entries(labels)), lambda x: x.key || '=' || coalesce(x.value, '')), ','), '')
+                                    AS labels_text, sample_ts, value FROM metric_samples
+      UNION ALL SELECT u.metric, 'diabetes_train', '', 'model=' || family, sample_ts, u.value
+      FROM v, unnest([{{'metric': 'train_fit_duration_seconds', 'value': training_time_seconds}}, {{'metric': 'model_precision', 'value': p1}},
+                      {{'metric': 'model_recall', 'value': r1}}, {{'metric': 'model_roc_auc', 'value': auc}},
+                      {{'metric': 'model_predicted_anomaly_rate', 'value': flagged}}]) x(u))
+SELECT metric, job, instance, labels_text, sample_ts::DATE AS day, arg_max(value, (sample_ts, value)) AS value
+FROM a WHERE value IS NOT NULL GROUP BY 1, 2, 3, 4, 5
+"""
