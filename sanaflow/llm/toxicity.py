@@ -11,8 +11,9 @@ A pair that is too rare to say anything falls back to its second word alone,
 that to its first letters, and those, if rare too, to the shared counts. So does
 an expression whose frequency differs between the classes by no more than
 chance and a change of subject explain. Under the shared counts both classes are equally likely and cancel: a
-score needs the weights of the other expressions only, and that table has a
-bounded size. A text's score compares its two log-likelihoods, normalised by its
+score needs the weights of the other expressions only. Every task gets that
+table if it is small; if not, each text is joined with the weights of its own
+expressions. A text's score compares its two log-likelihoods, normalised by its
 length.
 """
 
@@ -32,13 +33,14 @@ from pyspark.sql import functions as F
 from sanaflow.llm.common import stored
 from sanaflow.llm.hashing import chunks, hashes_of, mix, window_hashes
 from sanaflow.llm.labels import fold, labelled
+from sanaflow.session import work_dir
 from sanaflow.sources.tables import read_table
 
 DISCOUNT = 0.75
 LEAST_CONTEXTS = 5  # a word in fewer different contexts is rare
 CHANCE = 5.0  # standard deviations that chance may explain
 VARIATION = 0.5  # how much a word's frequency differs between texts on one subject and another, as a share of it
-MOST_WEIGHTS = 500_000
+MOST_SENT = 500_000  # weights that every task may hold
 BEGINNINGS = (5, 4)  # bytes
 LETTERS = bytes(32 if b < 128 and not chr(b).isalnum() else b for b in range(256))  # signs separate words
 
@@ -101,6 +103,7 @@ class ToxicityModel:
     weights: np.ndarray  # log-likelihood as toxic minus that as ordinary text: of plain expressions, of others
     slope: np.ndarray
     offset: float = 0.0
+    table: str | None = None  # where the weights are if there are too many to hold here
 
     def difference(self, texts: list[str]) -> np.ndarray:
         """Differences of the log-likelihoods, normalised by length; 0 for an empty text.
@@ -135,6 +138,57 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(self.difference(texts) @ self.slope + self.offset, -500, 500)))
 
 
+def _own_expressions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The different expressions of each text."""
+    for batch in chunks(batches):
+        for doc, text in zip(batch["doc_id"], batch["text"].to_pylist()):
+            words, starts = words_of([text])
+            if words:
+                levels = list(expressions(words))
+                found = np.unique(np.concatenate([*levels, pairs(levels[0], starts)[1]]))
+                yield pa.RecordBatch.from_pydict({"doc_id": pa.array([doc.as_py()] * len(found), pa.int64()), "expression": found})
+
+
+def differences(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """``difference`` of each row of ``docs(doc_id, text, label)``: ``doc_id, label, value``.
+
+    Weights in a table are joined to the texts that need them. No text gets more
+    of them than it has expressions.
+    """
+    schema = "doc_id long, label double, value array<double>"
+    if model.table is None:
+        sent = docs.sparkSession.sparkContext.broadcast(model)
+
+        def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in chunks(batches):
+                values = sent.value.difference([t or "" for t in batch["text"].to_pylist()])
+                yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"], "label": batch["label"],
+                                                  "value": pa.array(values.tolist(), pa.list_(pa.float64()))})
+
+        return docs.select("doc_id", "label", "text").mapInArrow(compared, schema)
+
+    def compared_alone(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in chunks(batches):
+            values = []
+            for text, known in zip(batch["text"].to_pylist(), batch["known"].to_pylist()):
+                known = sorted(known or [], key=lambda k: k["expression"])
+                own = ToxicityModel(np.array([k["expression"] for k in known], np.int64),
+                                    by_kind(np.array([k["weight"] for k in known]), np.array([k["plain"] for k in known], bool)), np.ones(2))
+                values.append(own.difference([text or ""])[0].tolist())
+            yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"], "label": batch["label"], "value": pa.array(values, pa.list_(pa.float64()))})
+
+    docs = docs.select("doc_id", "label", F.coalesce("text", F.lit("")).alias("text"))
+    weights = docs.sparkSession.read.parquet(model.table)
+    needed = docs.select("doc_id", "text").mapInArrow(_own_expressions, "doc_id long, expression long").join(weights, "expression")
+    known = needed.groupBy("doc_id").agg(F.collect_list(F.struct("expression", "weight", "plain")).alias("known"))
+    return docs.join(known, "doc_id", "left").select("doc_id", "label", "text", "known").mapInArrow(compared_alone, schema)
+
+
+def by_kind(weights: np.ndarray, plain: np.ndarray) -> np.ndarray:
+    """Weights of plain expressions in one column, those of others in the next."""
+    return weights[:, None] * np.stack([plain, ~plain], 1)
+
+
 def _weights(counts: DataFrame) -> DataFrame:
     """``expression, weight, surprise, plain`` of what is not left to the shared counts.
 
@@ -167,28 +221,27 @@ def _weights(counts: DataFrame) -> DataFrame:
         (F.abs(ratio) > CHANCE * math.log(1 + VARIATION)).alias("plain"))
 
 
-def fit(examples: DataFrame) -> ToxicityModel:
+def fit(examples: DataFrame, most_sent: int = MOST_SENT) -> ToxicityModel:
     """Fit on all of ``examples(doc_id, text, label)``.
 
     Four fifths of them are counted, the others place the boundary between the
-    classes. Should more than ``MOST_WEIGHTS`` expressions tell the classes apart,
-    the least telling ones are left to the shared counts as well.
+    classes. Should more than ``most_sent`` expressions tell the classes apart,
+    their weights stay in a table; scores are the same.
     """
     part = F.pmod(F.xxhash64("doc_id", F.lit("calibration")), F.lit(5))
     numbers = ("toxic", "ordinary")
     counted = examples.where(part > 0).mapInArrow(_counted, "pair boolean, expression long, " + ", ".join(f"{n} long, {n}_contexts long" for n in numbers))
     counts = stored(counted.groupBy("pair", "expression").agg(
         *[f(c).alias(c) for n in numbers for f, c in ((F.sum, n), (F.bit_or, f"{n}_contexts"))]), "expression_counts")
-    weights = _weights(counts.where("pair")).union(_weights(counts.where("not pair"))).orderBy(F.desc("surprise"), "expression").limit(MOST_WEIGHTS).toPandas().sort_values("expression")
-    groups = np.stack([weights["plain"], ~weights["plain"].astype(bool)], 1)
-    model = ToxicityModel(weights["expression"].to_numpy(), weights[["weight"]].to_numpy() * groups, np.ones(2))
-
-    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches):
-            values = model.difference(batch["text"].to_pylist())
-            yield pa.RecordBatch.from_pydict({"label": batch["label"], "value": pa.array(values.tolist(), pa.list_(pa.float64()))})
-
-    rows = stored(examples.where(part == 0).mapInArrow(compared, "label double, value array<double>"), "toxicity_calibration")
+    table = work_dir(examples.sparkSession, "toxicity_weights")
+    _weights(counts.where("pair")).union(_weights(counts.where("not pair"))).write.parquet(table)
+    weights = examples.sparkSession.read.parquet(table)
+    if weights.count() > most_sent:
+        model = ToxicityModel(np.zeros(0, np.int64), np.zeros((0, 2)), np.ones(2), table=table)
+    else:
+        held = weights.toPandas().sort_values("expression")
+        model = ToxicityModel(held["expression"].to_numpy(), by_kind(held["weight"].to_numpy(), held["plain"].to_numpy(bool)), np.ones(2))
+    rows = stored(differences(examples.where(part == 0), model), "toxicity_calibration")
     classes = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
     if len(classes) == 2:
         line = LogisticRegression(maxIter=50, regParam=0.0).fit(rows.select("label", array_to_vector("value").alias("features")))
@@ -206,14 +259,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     A null text counts as empty; for an empty text only the boundary between
     the classes matters. Other columns are ignored.
     """
-    sent = docs.sparkSession.sparkContext.broadcast(model)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches):
-            scores = sent.value.score([t or "" for t in batch["text"].to_pylist()])
-            yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"], "score": pa.array(scores, pa.float64())})
-
-    return docs.select("doc_id", "text").mapInArrow(score, "doc_id long, score double")
+    found = differences(docs.select("doc_id", "text", F.lit(None).cast("double").alias("label")), model)
+    plain, other = (F.col("value")[i] * float(slope) for i, slope in enumerate(model.slope))
+    return found.select("doc_id", (1 / (1 + F.exp(-(plain + other + model.offset)))).alias("score"))
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

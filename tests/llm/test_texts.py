@@ -167,3 +167,19 @@ def test_words_that_are_only_more_frequent_in_toxic_texts(spark):
     model = toxicity.fit(spark.createDataFrame([(i, text(i), float(i % 2)) for i in range(1500)], "doc_id long, text string, label double"))
     right = (model.score([text(i) for i in range(2000, 2300)]) >= 0.5) == (np.arange(300) % 2 == 1)
     assert right.mean() > 0.95
+
+
+def test_toxicity_with_weights_in_a_table(spark):
+    """Made-up insults; the weights give the same scores whether tasks hold them all or not."""
+    def text(i):
+        words = [f"w{(i * 31 + k * k) % 400}" for k in range(40)]
+        words[i % 40] = words[i * 7 % 40] = f"{'grumpf' if i % 2 else 'plimsy'}{i // 2 % 5}"
+        return " ".join(words)
+
+    examples = spark.createDataFrame([(i, text(i), float(i % 2)) for i in range(1200)], "doc_id long, text string, label double")
+    docs = examples.select("doc_id", "text").union(spark.createDataFrame([(-1, None), (-2, " ")], "doc_id long, text string"))
+    held, joined = toxicity.fit(examples), toxicity.fit(examples, most_sent=1)
+    assert held.table is None and joined.table is not None
+    scores = [dict(map(tuple, toxicity.score_toxicity(docs, model).collect())) for model in (held, joined)]
+    assert len(scores[0]) == 1202 and scores[0].keys() == scores[1].keys()
+    assert np.allclose([scores[0][i] for i in scores[0]], [scores[1][i] for i in scores[0]])
