@@ -183,6 +183,20 @@ def test_streams_read_a_folder_of_part_files_and_resume_with_new_ones(spark, sma
     assert _bag(resumed) == _bag(whole) and whole.count() > 0
 
 
+STREAMS = {
+    "metric_samples": streaming.stream_metric_latest,
+}
+
+
+@pytest.mark.parametrize("table", STREAMS)
+def test_streams_take_all_waiting_files_in_one_step(spark, small, tmp_path, table):
+    """The steps, each of which rewrites results, do not multiply with the files."""
+    rows = spark.read.parquet(os.path.join(small, f"{table}.parquet"))
+    rows.repartition(4).write.parquet(str(tmp_path / f"{table}.parquet"))
+    found = STREAMS[table](spark, str(tmp_path), str(tmp_path / "root"))
+    assert found.count() > 0 and spark.read.parquet(str(tmp_path / "root/table/marks")).count() == 1
+
+
 def test_streamed_site_counts_equal_batch(spark, small):
     streamed = streaming.stream_validation_counts(spark, small, tempfile.mkdtemp(prefix="v-"))
     raw = survey.raw_survey(spark, small)
