@@ -186,6 +186,7 @@ def test_streams_read_a_folder_of_part_files_and_resume_with_new_ones(spark, sma
 STREAMS = {
     "metric_samples": streaming.stream_metric_latest,
     "survey_responses": streaming.stream_validation_counts,
+    "feature_history": streaming.stream_materialize_features,
 }
 
 
