@@ -9,6 +9,7 @@ import os
 import tempfile
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -260,6 +261,20 @@ def test_exact_neighbours_match_brute_force(spark):
     assert got == _brute_knn(pts, 5)
 
 
+def test_approximate_search_cuts_crowded_places(spark, monkeypatch):
+    """Points that share their widest coordinates, or all of them, are still compared in small parts."""
+    monkeypatch.setattr(sampling, "BLOCK_ROWS", 100)
+    monkeypatch.setattr(sampling, "GROUP_ROWS", 600)
+    rng = np.random.default_rng(9)
+    pts = [(i, [0.0, 0.0, 0.0, *map(float, rng.normal(size=2) / 9)]) for i in range(1500)] + [(1500 + i, [30.0 * (i % 2)] * 3 + [0.0, 0.0]) for i in range(4)]
+    df, exact = spark.createDataFrame(pts, "_id long, _x array<double>"), _brute_knn(pts, 5)
+    near = {r["_id"]: [n["id"] for n in r["neighbours"]] for r in sampling.nearest_neighbours(df, 5, 5, exact=False).collect()}
+    assert near.keys() == exact.keys() and sum(len(set(near[i]) & set(exact[i])) for i in near) >= 0.9 * 5 * len(pts)
+    x = sampling._spread(pd.DataFrame({"_id": range(1000), "_x": [[1.0, 2.0]] * 1000}))
+    parts = list(sampling._parts(sampling._halve(x, 100, rng), x, np.arange(1000)))
+    assert max(map(len, parts)) <= 101 and sorted(np.concatenate(parts)) == list(range(1000))
+
+
 def test_neighbours_in_bounded_blocks(spark, monkeypatch):
     """Cells that hold many points are compared in blocks; no group exceeds two of them by much."""
     monkeypatch.setattr(sampling, "BLOCK_ROWS", 100)
