@@ -261,6 +261,10 @@ def test_exact_neighbours_match_brute_force(spark):
     assert got == _brute_knn(pts, 5)
 
 
+def test_fits_on_many_rows_get_fuller_partitions():
+    assert [training.fit_partitions(n) for n in (0, 5_000, 5_001, 240_000, 4_800_000, 120_000_000)] == [1, 1, 2, 48, 48, 1_200]
+
+
 def test_approximate_search_cuts_crowded_places(spark, monkeypatch):
     """Points that share their widest coordinates, or all of them, are still compared in small parts."""
     monkeypatch.setattr(sampling, "BLOCK_ROWS", 100)
