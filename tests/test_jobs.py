@@ -17,6 +17,7 @@ from sanaflow.operators import featurestore as fs, sampling, training
 from sanaflow.operators.snapshots import KeyedTable, upsert_by_key
 from sanaflow.plans import ingest, monitoring, runs, scoring, store, survey, train
 from sanaflow.schema import ENTITY_KEY, FEATURES
+from sanaflow.sources import tables
 from sanaflow.streaming import jobs as streaming
 
 
@@ -265,6 +266,14 @@ def test_fits_on_many_rows_get_fuller_partitions():
     assert [training.fit_partitions(n) for n in (0, 5_000, 5_001, 240_000, 4_800_000, 120_000_000)] == [1, 1, 2, 48, 48, 1_200]
 
 
+def test_csv_files_stay_small(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "ROWS_PER_CSV_FILE", 100)
+    rows = spark.range(1000).selectExpr("id", "concat('two\\nlines ', id) AS note").coalesce(1)
+    tables.csv_sink(rows, str(tmp_path / "csv"))
+    back = tables.csv_scan(spark, str(tmp_path / "csv"), rows.schema)
+    assert _bag(back) == _bag(rows) and back.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0] == 100
+
+
 def test_approximate_search_cuts_crowded_places(spark, monkeypatch):
     """Points that share their widest coordinates, or all of them, are still compared in small parts."""
     monkeypatch.setattr(sampling, "BLOCK_ROWS", 100)
