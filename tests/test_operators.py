@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sanaflow.operators import cleaning, evaluation as ev, features as feat, profiling, ranking, validation
+from sanaflow.plans import survey
 from sanaflow.schema import SURVEY_ANSWERS, VALID_RANGES
 
 
@@ -224,3 +225,11 @@ def test_upsert_pushed_row_wins_and_is_cut_to_seconds(spark):
     assert out[1] == (dt.datetime(2024, 1, 1, 0, 0, 1), 9.0, True)
     assert out[2] == (dt.datetime(2025, 5, 1, 0, 0, 0, 7), 2.0, False)
     assert out[3] == (dt.datetime(2026, 1, 2, 3, 4, 5), 3.0, True)
+
+
+def test_site_key_trims_white_space_without_a_regular_expression(spark):
+    """Made-up site codes; a pattern search of every row would take most of the time of a count per site."""
+    codes = ["a 1", "\t\n A 1\x0b\f\r ", "", "  ", None]
+    keys = spark.createDataFrame([(i, c) for i, c in enumerate(codes)], "id int, code string").select("id", survey.site_key("code").alias("site"))
+    assert [r["site"] for r in keys.orderBy("id").collect()] == ["A 1", "A 1", "", "", None]
+    assert "regexp" not in keys._jdf.queryExecution().optimizedPlan().toString()
