@@ -6,6 +6,7 @@ import datetime as dt
 import io
 import math
 import os
+import re
 import tempfile
 
 import numpy as np
@@ -13,7 +14,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from sanaflow.operators import featurestore as fs, sampling, training
+from sanaflow.operators import featurestore as fs, ranking, sampling, training
 from sanaflow.operators.snapshots import KeyedTable, upsert_by_key
 from sanaflow.plans import ingest, monitoring, runs, scoring, store, survey, train
 from sanaflow.schema import ENTITY_KEY, FEATURES
@@ -266,6 +267,23 @@ def test_fits_on_many_rows_get_fuller_partitions():
     assert [training.fit_partitions(n) for n in (0, 5_000, 5_001, 240_000, 4_800_000, 120_000_000)] == [1, 1, 2, 48, 48, 1_200]
 
 
+def test_code_of_the_model_rows_is_short_enough_to_be_compiled(spark, small, capsys):
+    train.complete_rows(train.labelled_rows(spark, small)).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8_000  # the JVM interprets longer methods
+
+
+def test_split_is_exact_and_follows_the_hash_when_keys_are_missing(spark):
+    ids = [(i if i % 7 else None, i % 3 and 1) for i in range(20_000)]  # many rows without a key
+    rows = spark.createDataFrame(ids, "id long, label int")
+    found = ranking.stratified_split(rows, "label", "id")
+    assert {(r["label"], r["split"]): r["count"] for r in found.groupBy("label", "split").count().collect()} == {
+        (0, "test"): 1333, (0, "train"): 5334, (1, "test"): 2667, (1, "train"): 10666}
+    hashed = found.where("id IS NOT NULL").withColumn("h", ranking.seeded_hash(42, "id")).groupBy("label")
+    ends = hashed.agg(F.max(F.when(F.col("split") == "test", F.col("h"))).alias("last"), F.min(F.when(F.col("split") == "train", F.col("h"))).alias("first"))
+    assert all(r["last"] < r["first"] for r in ends.collect())
+
+
 def test_csv_files_stay_small(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(tables, "ROWS_PER_CSV_FILE", 100)
     rows = spark.range(1000).selectExpr("id", "concat('two\\nlines ', id) AS note").coalesce(1)
