@@ -267,6 +267,11 @@ def test_fits_on_many_rows_get_fuller_partitions():
     assert [training.fit_partitions(n) for n in (0, 5_000, 5_001, 240_000, 4_800_000, 120_000_000)] == [1, 1, 2, 48, 48, 1_200]
 
 
+def test_trees_do_not_cache_a_number_for_each_row_and_tree(spark):
+    for family in ("decision_tree", "random_forest"):
+        assert not training._estimator(family, train.FAMILY_PARAMS[family], 1.0, 42).getCacheNodeIds()
+
+
 def test_code_of_the_model_rows_is_short_enough_to_be_compiled(spark, small, capsys):
     train.complete_rows(train.labelled_rows(spark, small)).explain("codegen")
     sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
