@@ -329,6 +329,24 @@ def test_neighbours_in_bounded_blocks(spark, monkeypatch):
     assert len(sizes) == 81 and max(r["count"] for r in sizes) < 300
 
 
+def test_exact_neighbours_meet_only_parts_that_can_hold_them(spark, monkeypatch):
+    """Most points lie too far from each other to be neighbours, and are never compared."""
+    monkeypatch.setattr(sampling, "BLOCK_ROWS", 100)
+    pts = [(i, [float(v) for v in row]) for i, row in enumerate(np.random.default_rng(9).normal(size=(3000, 4)) * [9, 6, 3, 1])]
+    blocks, met = sampling._in_blocks, []
+
+    def counted(queries, others, keys):
+        pairs = blocks(queries, others, keys)
+        sizes = pairs.groupBy(*keys, "_qb", "_cb").agg(F.count_if("_q").alias("q"), F.count_if(~F.col("_q")).alias("c"))
+        met.append(sizes.agg(F.sum(F.col("q") * F.col("c"))).first()[0])
+        return pairs
+
+    monkeypatch.setattr(sampling, "_in_blocks", counted)
+    found = sampling.nearest_neighbours(spark.createDataFrame(pts, "_id long, _x array<double>"), 5, 4).collect()
+    assert {r["_id"]: [n["id"] for n in r["neighbours"]] for r in found} == _brute_knn(pts, 5)
+    assert sum(met) < 0.25 * len(pts) ** 2
+
+
 def test_smote_adds_rows_on_segments_between_neighbours(spark):
     rows = [(i, 0, float(i % 10), float(i % 7)) for i in range(100)] + \
            [(1000 + i, 1, float(i % 5), float(i % 3)) for i in range(20)]
